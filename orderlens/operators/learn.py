@@ -2,7 +2,8 @@
 
 Feature tables (``word_tfidf`` / ``char_tfidf``) are long-form DataFrames computed with explode and
 aggregations, so they scale with the text volume. The classifiers are Spark ML pipelines:
-hashed word 1-2-grams and character 3-5-grams (no driver-side vocabulary), smoothed IDF
+word 1-2-gram and character 3-5-gram vocabularies learnt from the training texts (bounded by
+``vocab_size``; the labelled rows are a small curated set, so the vocabulary is too), smoothed IDF
 (ln((1+N)/(1+df)) + 1), per-block L2 normalisation, and a class-weighted multinomial logistic
 regression whose regularisation (1/N with weights summing to N) equals an unscaled
 L2 penalty of one half, as in the usual C=1 formulation. Term frequencies inside the model are
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
-    IDF, ElementwiseProduct, HashingTF, IndexToString, NGram, Normalizer, RegexTokenizer,
+    IDF, CountVectorizer, ElementwiseProduct, IndexToString, NGram, Normalizer, RegexTokenizer,
     SQLTransformer, StringIndexer, VectorAssembler,
 )
 from pyspark.ml.linalg import Vectors
@@ -42,7 +43,7 @@ TONE_ALIASES = {
 UNDECIDED_TONE = "Belirsiz"
 
 MAX_FOLDS = 3
-HASH_FEATURES = 1 << 18
+VOCAB_SIZE = 1 << 20
 
 
 class TrainingDataError(ValueError):
@@ -189,8 +190,9 @@ def char_tfidf(queue: DataFrame, text_col: str = "normalized_reason") -> DataFra
 
 @dataclass(frozen=True)
 class ClassifierConfig:
-    hash_features: int = HASH_FEATURES
-    max_iter: int = 200
+    vocab_size: int = VOCAB_SIZE
+    max_iter: int = 100
+    rows_per_partition: int = 200_000
     tol: float = 1e-6
     c: float = 1.0
 
@@ -201,7 +203,8 @@ def _featurizer_stages(text_col: str, cfg: ClassifierConfig):
                        toLowercase=True),
         NGram(n=2, inputCol="_tokens", outputCol="_bigrams"),
         SQLTransformer(statement="SELECT *, concat(_tokens, _bigrams) AS _words FROM __THIS__"),
-        HashingTF(inputCol="_words", outputCol="_word_tf", numFeatures=cfg.hash_features, binary=True),
+        CountVectorizer(inputCol="_words", outputCol="_word_tf", vocabSize=cfg.vocab_size, minDF=1.0,
+                        binary=True),
     ]
     char = [
         SQLTransformer(statement=(
@@ -209,7 +212,8 @@ def _featurizer_stages(text_col: str, cfg: ClassifierConfig):
             "if(length(_sq) >= n, transform(sequence(1, length(_sq) - n + 1), i -> substr(_sq, i, n)), "
             "array()))) AS _chars FROM (SELECT *, regexp_replace(lower(" + text_col +
             "), '(?U)\\\\s+', ' ') AS _sq FROM __THIS__)")),
-        HashingTF(inputCol="_chars", outputCol="_char_tf", numFeatures=cfg.hash_features, binary=True),
+        CountVectorizer(inputCol="_chars", outputCol="_char_tf", vocabSize=cfg.vocab_size, minDF=1.0,
+                        binary=True),
     ]
     return word, char
 
@@ -228,8 +232,11 @@ def fit_text_classifier(rows: DataFrame, text_col: str = "normalized_reason", la
     n = weighted.count()
     word, char = _featurizer_stages(text_col, cfg)
     stages = []
-    data = weighted
+    # Each optimiser iteration is one distributed pass; keep tasks proportional to the data.
+    data = weighted.repartition(max(1, -(-n // cfg.rows_per_partition)))
     for st in word + char:
+        if isinstance(st, CountVectorizer):
+            st = st.fit(data)
         data = st.transform(data)
         stages.append(st)
     data = data.cache()

@@ -167,13 +167,12 @@ def word_terms(text: Column) -> Column:
 def char_terms(text: Column, lo: int = 3, hi: int = 5) -> Column:
     """Every substring of lo..hi characters of the whitespace-squeezed text (spaces included)."""
     s = F.regexp_replace(text, r"(?U)\s+", " ")
-    grams = [
-        F.when(F.length(s) >= n, F.transform(F.sequence(F.lit(1), F.length(s) - n + 1),
-                                             lambda i, n=n: F.substring(s, i, n)))
-        .otherwise(F.array().cast("array<string>"))
-        for n in range(lo, hi + 1)
-    ]
-    return F.concat(*grams)
+    def grams_of(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(s) - n + 1)
+        return (F.when(F.length(s) >= n, F.transform(starts, lambda i: F.substring(s, i, F.lit(n))))
+                .otherwise(F.array().cast("array<string>")))
+
+    return F.concat(*[grams_of(n) for n in range(lo, hi + 1)])
 
 
 def word_tfidf(queue: DataFrame, text_col: str = "normalized_reason") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.text import accent_fold_lower, clean_cell
+from orderlens.functions.text import accent_fold_lower, clean_cell_sql, sql_ident, sql_string
 from orderlens.sources.tables import POS
 
 KEY = "siparis_no"
@@ -45,11 +45,15 @@ class DuplicateOrderKeyError(ValueError):
 
 def clean_strings(df: DataFrame, skip: tuple[str, ...] = ()) -> DataFrame:
     """Apply :func:`clean_cell` to every string column (others unchanged)."""
-    return df.select(*[
-        clean_cell(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) and f.name not in skip else F.col(f.name)
+    return df.selectExpr(*_cleaned_exprs(df, skip))
+
+
+def _cleaned_exprs(df: DataFrame, skip: tuple[str, ...] = ()) -> list[str]:
+    return [
+        f"{clean_cell_sql(f.name)} AS {sql_ident(f.name)}"
+        if isinstance(f.dataType, T.StringType) and f.name not in skip else sql_ident(f.name)
         for f in df.schema.fields
-    ])
+    ]
 
 
 def parse_request_time(col: Column) -> Column:
@@ -66,7 +70,8 @@ def union_exports(exports: dict[str, DataFrame]) -> DataFrame:
     """Union the exports by column name (absent columns null), tagged by ``source_dataset``,
     with every string cell cleaned."""
     tagged = [
-        clean_strings(df).withColumn("source_dataset", F.lit(tag)) for tag, df in exports.items()
+        df.selectExpr(*_cleaned_exprs(df), f"{sql_string(tag)} AS source_dataset")
+        for tag, df in exports.items()
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.text import clean_headers
+from orderlens.functions.text import clean_headers, sql_ident
 
 S, D, TS = T.StringType(), T.DoubleType(), T.TimestampNTZType()
 
@@ -77,19 +77,19 @@ def conform(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) ->
 
     Columns named in ``keep`` pass through untouched after the declared ones.
     """
-    data_cols = [c for c in df.columns if c not in keep]
-    renamed = df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(data_cols, clean_headers(data_cols))],
-                        *keep)
-    present = {f.name: f.dataType for f in renamed.schema.fields}
-    cols = []
+    fields = [f for f in df.schema.fields if f.name not in keep]
+    present = {new: f for f, new in zip(fields, clean_headers([f.name for f in fields]))}
+    exprs = []
     for field in schema.fields:
-        if field.name not in present:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif present[field.name] == field.dataType:
-            cols.append(F.col(field.name))
+        type_sql = field.dataType.simpleString()
+        src = present.get(field.name)
+        if src is None:
+            exprs.append(f"CAST(NULL AS {type_sql}) AS {sql_ident(field.name)}")
+        elif src.dataType == field.dataType:
+            exprs.append(f"{sql_ident(src.name)} AS {sql_ident(field.name)}")
         else:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-    return renamed.select(*cols, *keep)
+            exprs.append(f"try_cast({sql_ident(src.name)} AS {type_sql}) AS {sql_ident(field.name)}")
+    return df.selectExpr(*exprs, *[sql_ident(k) for k in keep])
 
 
 def read_source(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",

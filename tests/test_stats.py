@@ -113,3 +113,22 @@ def test_dense_index_is_one_to_n(spark):
     assert sorted(r.n for r in got) == list(range(1, 5001))
     ordered = sorted(got, key=lambda r: r.n)
     assert [(r.x, r.id) for r in ordered] == sorted((r.x, r.id) for r in got)
+
+
+def test_exact_median_refines_large_groups(spark):
+    # A tiny max_slice forces refinement passes on every group, including ties and spread values.
+    rnd = random.Random(11)
+    rows = []
+    for g, n in (("big", 5000), ("ties", 3000), ("spread", 2001), ("small", 3)):
+        for _ in range(n):
+            if g == "ties":
+                v = float(rnd.choice([1, 2, 2, 2, 3]))
+            elif g == "spread":
+                v = rnd.choice([-1.0, 1.0]) * 10 ** rnd.uniform(-300, 300)
+            else:
+                v = round(rnd.gauss(100, 30), 3)
+            rows.append((g, v))
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median_v for r in st.exact_median(df, ["g"], "v", accuracy=100, max_slice=8, bins=16).collect()}
+    want = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
+    assert got == pytest.approx(want, rel=1e-12)

@@ -70,13 +70,15 @@ def canonical_reason_labels(queue: DataFrame, fixes: dict = REASON_LABEL_FIXES)
 
 def canonical_tone_labels(queue: DataFrame, aliases: dict = TONE_ALIASES) -> DataFrame:
     """sentiment = allowed tone whose folded spelling equals the folded manual_sentiment."""
-    folded = fold_text(F.col("manual_sentiment"))
+    folded = F.col("_folded_tone")
     tone = None
     for spelling, display in aliases.items():
         tone = F.when(folded == spelling, F.lit(display)) if tone is None else tone.when(
             folded == spelling, F.lit(display))
     keep = [c for c in ("review_id", "normalized_reason", POS) if c in queue.columns]
+    # Folded once per row into its own column; every alias comparison reads it.
     return (queue.where(F.col("manual_sentiment").isNotNull())
+            .withColumn("_folded_tone", fold_text(F.col("manual_sentiment")))
             .select(*keep, tone.alias("sentiment"))
             .where(F.col("sentiment").isNotNull())
             .withColumn("is_training", F.col("sentiment") != UNDECIDED_TONE))

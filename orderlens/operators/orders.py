@@ -280,7 +280,9 @@ def quality_report(orders: DataFrame, typed_lines: DataFrame) -> DataFrame:
     """
     foreign = is_foreign(F.col("doviz_cinsi"))
     final = ~foreign
-    status = status_norm(F.col("siparis_sureci"))
+    # The folded status is its own column: the counts below compare it several times per row.
+    orders = orders.withColumn("_status", status_norm(F.col("siparis_sureci")))
+    status = F.col("_status")
     known = status.isin(*STATUS_FLAGS.values())
 
     def count_final(cond: Column) -> Column:

@@ -82,7 +82,11 @@ def product_type(folded_name: Column, rules: list[Rule], fallback: str = FALLBAC
 
 
 def classify_products(lines: DataFrame, rules: list[Rule], name_col: str = "urun_adi") -> DataFrame:
-    return lines.withColumn("product_type", product_type(fold_text(F.col(name_col)), rules))
+    # The folded name is its own column so that every keyword test reads it instead of folding
+    # the name again (the optimizer keeps a projection apart when merging would repeat it).
+    return (lines.withColumn("_folded_name", fold_text(F.col(name_col)))
+            .withColumn("product_type", product_type(F.col("_folded_name"), rules))
+            .drop("_folded_name"))
 
 
 def classify_lines(lines: DataFrame, category_rules: list[Rule], product_rules: list[Rule]) -> DataFrame:

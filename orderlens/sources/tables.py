@@ -93,19 +93,29 @@ def conform(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) ->
 
 
 def read_source(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                with_position: bool = False) -> DataFrame:
+                with_position: bool = False, spread: bool = False) -> DataFrame:
     """Read one raw input and conform it to ``schema``.
 
     ``with_position`` adds ``_src_pos`` (file rank by path, then row index within the file) so
     that "first appearance" rules can be evaluated without a single-task row numbering. The file
     ranks come from the file listing and are broadcast; their size is the number of input files.
+
+    ``spread`` is for inputs whose rows get CPU-heavy per-row work (text folding, regex rules).
+    A file scan is split at file and row-group borders, so a few large row groups can leave most
+    cores idle. When the scan has fewer splits than the session's parallelism, the rows are
+    hash-partitioned (on the stored position when there is one) over that parallelism. Inputs
+    with enough splits, as at scale, are left as they are, with no shuffle.
     """
     reader = spark.read
     if fmt == "csv":
         reader = reader.option("header", "true").option("multiLine", "true")
     raw = reader.format(fmt).load(path)
+    target = spark.sparkContext.defaultParallelism
+    # The raw scan has no exchange, so counting its splits plans it without running a job.
+    spread = spread and raw.rdd.getNumPartitions() < target
     if not with_position:
-        return conform(raw, schema)
+        out = conform(raw, schema)
+        return out.repartition(target) if spread else out
     if fmt != "parquet":
         raise ValueError("row positions are available for parquet inputs only")
     files = sorted(_norm_path(p) for p in raw.inputFiles())
@@ -115,7 +125,8 @@ def read_source(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     placed = with_file.join(F.broadcast(ranks), "_file").select(
         *[F.col(f"`{c}`") for c in raw.columns],
         (F.shiftleft(F.col("_file_rank"), _ROW_BITS) + F.col("_row")).alias(POS))
-    return conform(placed, schema, keep=(POS,))
+    out = conform(placed, schema, keep=(POS,))
+    return out.repartition(target, POS) if spread else out
 
 
 def _norm_path(path: str) -> str:
@@ -131,14 +142,16 @@ def read_order_exports(spark: SparkSession, input_dir: str) -> dict[str, DataFra
     }
 
 
-def read_return_lines(spark: SparkSession, input_dir: str, with_position: bool = True) -> DataFrame:
+def read_return_lines(spark: SparkSession, input_dir: str, with_position: bool = True,
+                      spread: bool = True) -> DataFrame:
     return read_source(spark, table_path(input_dir, "return_requests"), RETURN_LINE_SCHEMA,
-                       with_position=with_position)
+                       with_position=with_position, spread=spread)
 
 
-def read_review_queue(spark: SparkSession, input_dir: str, with_position: bool = True) -> DataFrame:
+def read_review_queue(spark: SparkSession, input_dir: str, with_position: bool = True,
+                      spread: bool = True) -> DataFrame:
     return read_source(spark, table_path(input_dir, "review_queue_labeled"), REVIEW_QUEUE_SCHEMA,
-                       with_position=with_position)
+                       with_position=with_position, spread=spread)
 
 
 def read_category_rules(spark: SparkSession, input_dir: str) -> DataFrame:

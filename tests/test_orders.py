@@ -115,5 +115,18 @@ def test_prepare_writes_tables_and_reruns_replace(spark, sf0001, out_dir):
 
 def test_position_column_follows_file_order(spark, sf0001):
     from orderlens.sources.tables import read_return_lines
-    pos = [r[0] for r in read_return_lines(spark, sf0001).select(POS).collect()]
+    pos = [r[0] for r in read_return_lines(spark, sf0001, spread=False).select(POS).collect()]
     assert pos == sorted(pos) and len(set(pos)) == len(pos)
+
+
+def test_spread_read_keeps_rows_and_positions(spark, sf0001):
+    from orderlens.sources.tables import read_return_lines
+    plain = read_return_lines(spark, sf0001, spread=False)
+    spread = read_return_lines(spark, sf0001, spread=True)
+    assert spread.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism,
+                                                 plain.rdd.getNumPartitions())
+
+    def by_pos(rows):
+        return sorted(map(tuple, rows), key=lambda t: t[-1])
+
+    assert by_pos(spread.collect()) == by_pos(plain.collect())

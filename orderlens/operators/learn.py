@@ -13,6 +13,7 @@ pipeline JVM-side.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -24,6 +25,7 @@ from pyspark.ml.feature import (
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from orderlens.functions.text import fold_text
 from orderlens.operators.indexing import with_dense_index
@@ -271,12 +273,22 @@ def predict(model: PipelineModel, df: DataFrame, out_col: str) -> DataFrame:
 
 
 def out_of_fold_predictions(folded: DataFrame, k: int, text_col: str = "normalized_reason",
-                            cfg: ClassifierConfig = ClassifierConfig()) -> DataFrame:
-    """Each row predicted by a model (features included) fitted on the other k-1 folds."""
-    parts = []
-    for f in range(k):
+                            cfg: ClassifierConfig = ClassifierConfig(),
+                            parallelism: int | None = None) -> DataFrame:
+    """Each row predicted by a model (features included) fitted on the other k-1 folds.
+
+    The k fits are independent, so up to ``parallelism`` of them (default k) are submitted from
+    concurrent driver threads, as Spark ML's cross-validation does. Each optimiser iteration is a
+    short distributed job, so overlapping the fits keeps the executors busy. Every fit is the
+    same deterministic job as when run alone.
+    """
+    def fit_fold(f: int) -> DataFrame:
         model = fit_text_classifier(folded.where(F.col("fold") != f), text_col, "label", cfg)
-        parts.append(predict(model, folded.where(F.col("fold") == f), "predicted"))
+        return predict(model, folded.where(F.col("fold") == f), "predicted")
+
+    workers = max(1, min(k, parallelism or k))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        parts = list(pool.map(inheritable_thread_target(fit_fold), range(k)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

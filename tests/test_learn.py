@@ -95,3 +95,12 @@ def test_reason_classifier_beats_majority_and_scores_lines(spark, sf001, out_dir
     for r in got:
         same_text.setdefault(r.normalized_reason, set()).add(r.model_category)
     assert all(len(v) == 1 for v in same_text.values())
+
+
+def test_concurrent_fold_fits_match_sequential(spark, sf0001):
+    rows = learn.reason_training_rows(tb.read_review_queue(spark, sf0001))
+    k = learn.fold_count(learn.class_balance(rows).collect())
+    folded = learn.stratified_folds(rows, k).cache()
+    one = sorted((r.review_id, r.predicted) for r in learn.out_of_fold_predictions(folded, k, parallelism=1).collect())
+    many = sorted((r.review_id, r.predicted) for r in learn.out_of_fold_predictions(folded, k).collect())
+    assert one == many and len(one) == folded.count()

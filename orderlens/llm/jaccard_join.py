@@ -27,7 +27,7 @@ from orderlens.llm.components import connected_components
 from orderlens.llm.totals import summed_counters
 from orderlens.llm.wordarrays import BLOCK_BYTES, TextBlock, in_text, mix, ngrams, with_text_columns, without
 
-COUNTERS = 1 << 20
+COUNTERS = 1 << 21
 NEEDED_BITS = 1 << 24
 
 
@@ -61,14 +61,17 @@ def shingle_sets(df: DataFrame, text: str, key: str, n: int, percent: int) -> Da
 
     set_a and set_b together identify the set. ``rare`` holds its rarest shingles: any set that reaches
     the similarity shares at least one of them. Rareness is estimated from counters of fixed size
-    over all texts. It only decides the order, in which all texts agree.
+    over all texts: what stands out of a counter's usual noise is common. As the noise grows with the
+    root of the corpus, so does the number of texts that share a column unnoticed, and their pairs
+    grow in proportion to the corpus. Rareness only decides the order, in which all texts agree.
     """
     def add(counters: np.ndarray, _: pa.RecordBatch, block: TextBlock) -> None:
         counters += np.bincount((shingles(block, n)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
 
     counts = summed_counters(df.select(text), text, COUNTERS, add)
-    levels = df.sparkSession.sparkContext.broadcast(
-        np.log2(np.maximum(1, counts / (counts.mean() + 8))).astype(np.uint8))
+    usual = counts.mean()
+    excess = (counts - usual) / (2 * np.sqrt(usual) + 1)
+    levels = df.sparkSession.sparkContext.broadcast((3 * np.log2(np.maximum(1, excess))).clip(0, 63).astype(np.uint8))
 
     def compute(block: TextBlock) -> list[np.ndarray | pa.Array]:
         found, texts = shingles(block, n)

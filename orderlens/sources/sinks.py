@@ -10,6 +10,7 @@ the operator's retention policy.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,13 +29,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it already exists (markers are write-once)."""
+    """Create a small file; fails if it already exists (markers are write-once).
+
+    The text is written under a hidden name and then renamed, so a crash leaves no half-written file
+    that a reader would take for a marker.
+    """
     fs, jpath = _fs(spark, path)
-    stream = fs.create(jpath, False)
+    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{uuid.uuid4().hex}")
+    stream = fs.create(hidden, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    if fs.exists(jpath) or not fs.rename(hidden, jpath):
+        raise FileExistsError(path)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
@@ -57,7 +65,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
+    names = (str(s.getPath().getName()) for s in fs.listStatus(jpath))
+    return sorted(n for n in names if not n.startswith("."))
 
 
 def run_path(root: str, table: str, run_id: str) -> str:
@@ -75,18 +84,20 @@ def write_run_table(df: DataFrame, root: str, table: str, run_id: str,
     return path
 
 
-def commit_run(spark: SparkSession, root: str, run_id: str, tables: list[str]) -> None:
-    """Publish the run's tables at once."""
+def commit_run(spark: SparkSession, root: str, run_id: str, tables: list[str], empty: list[str] | None = None) -> None:
+    """Publish the run's tables at once. Tables named in ``empty`` are replaced by none."""
     marker = f"{root.rstrip('/')}/{COMMITS}/{run_id}"
-    write_text_file(spark, marker, json.dumps({"run_id": run_id, "tables": sorted(tables)}))
+    write_text_file(spark, marker, json.dumps({"run_id": run_id, "tables": sorted(tables), "empty": sorted(empty or [])}))
 
 
 def latest_run(spark: SparkSession, root: str, table: str) -> str | None:
-    """Run id of the newest committed run that wrote ``table``."""
+    """Run id of the newest committed run of ``table``; None if that run left the table out as empty."""
     for name in reversed(list_names(spark, f"{root.rstrip('/')}/{COMMITS}")):
         meta = json.loads(read_text_file(spark, f"{root.rstrip('/')}/{COMMITS}/{name}"))
         if table in meta["tables"]:
             return meta["run_id"]
+        if table in meta.get("empty", []):
+            return None
     return None
 
 

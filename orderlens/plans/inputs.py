@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import orders as ops
@@ -60,8 +61,13 @@ def classified_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def previous_queue(spark: SparkSession, input_dir: str) -> DataFrame | None:
-    """The previous labelled review queue, or None when it is missing or unreadable."""
+    """The previous labelled review queue, or None when it is missing or unreadable.
+
+    The queue is read once in full here, so that damage inside its files shows before it is used.
+    """
     try:
-        return tb.read_review_queue(spark, input_dir)
-    except (AnalysisException, ValueError):
+        queue = tb.read_review_queue(spark, input_dir)
+        queue.write.format("noop").mode("overwrite").save()
+        return queue
+    except (PySparkException, Py4JJavaError, ValueError):
         return None

@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.text import clean_headers
 from orderlens.operators import learn
 from orderlens.operators import returns as rt
 from orderlens.operators.orders import KEY
@@ -56,17 +57,23 @@ def _train(spark: SparkSession, rows: DataFrame, model_name: str, output_root: s
     return run_id
 
 
+def raw_queue(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The labelled queue with the columns that its files really have, headers cleaned."""
+    queue = spark.read.parquet(tb.table_path(input_dir, "review_queue_labeled"))
+    return queue.toDF(*clean_headers(queue.columns))
+
+
 def train_reason_run(spark: SparkSession, input_dir: str, output_root: str,
                      cfg: learn.ClassifierConfig = learn.ClassifierConfig()) -> str:
+    learn.require_columns(raw_queue(spark, input_dir), REQUIRED_REASON_COLUMNS)
     queue = tb.read_review_queue(spark, input_dir)
-    learn.require_columns(queue, REQUIRED_REASON_COLUMNS)
     return _train(spark, learn.reason_training_rows(queue), REASON_MODEL, output_root, True, cfg)
 
 
 def train_tone_run(spark: SparkSession, input_dir: str, output_root: str,
                    cfg: learn.ClassifierConfig = learn.ClassifierConfig()) -> str:
+    learn.require_columns(raw_queue(spark, input_dir), REQUIRED_TONE_COLUMNS)
     queue = tb.read_review_queue(spark, input_dir)
-    learn.require_columns(queue, REQUIRED_TONE_COLUMNS)
     return _train(spark, learn.tone_training_rows(queue), TONE_MODEL, output_root, False, cfg)
 
 
@@ -92,11 +99,17 @@ def load_model(spark: SparkSession, output_root: str, model_name: str) -> Pipeli
     return PipelineModel.load(sinks.run_path(_models_root(output_root), model_name, run_id))
 
 
-def model_or_train(spark: SparkSession, input_dir: str, output_root: str, model_name: str) -> PipelineModel:
-    """The newest saved model, training one first when none exists yet."""
+def model_or_train(spark: SparkSession, input_dir: str, output_root: str, model_name: str) -> PipelineModel | None:
+    """The newest saved model, training one first when none exists yet; None if the labels don't allow it.
+
+    Without a model, scoring reports the method "rule_based" or "not_trained" (see :func:`scored_lines`).
+    """
     model = load_model(spark, output_root, model_name)
     if model is None:
-        (train_reason_run if model_name == REASON_MODEL else train_tone_run)(spark, input_dir, output_root)
+        try:
+            (train_reason_run if model_name == REASON_MODEL else train_tone_run)(spark, input_dir, output_root)
+        except learn.TrainingDataError:
+            return None
         model = load_model(spark, output_root, model_name)
     return model
 

@@ -6,10 +6,11 @@ overlap of every pair. The product is never formed whole:
 * Texts with equal n-gram sets are one row, whatever their number.
 * Only the columns in which a similar pair must meet are multiplied: the rarest n-grams of each text,
   as many as its size and the threshold leave open.
-* A first block multiplies each column only with its first text. The links found there already join
-  most copies, however many they are.
+* A first block multiplies each column only with one text: that with the fewest rarer n-grams, so
+  the least edited of many near copies. The links found there already join most copies, however many they are.
 * The second block multiplies the columns that still hold texts of different groups. Overlaps are
-  summed for each pair, and pairs below the bound that their sizes imply are dropped.
+  summed for each pair, and pairs below the bound that their sizes imply are dropped. A text leaves
+  the columns where too few of its n-grams are still to come for any partner there.
 
 Pairs that are left are compared exactly.
 """
@@ -139,6 +140,11 @@ def links(df: DataFrame, text: str, key: str, pairs: DataFrame, n: int, percent:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def needed_overlap(a: str, b: str, percent: int) -> str:
+    """SQL for the least overlap at which sets of sizes a and b reach the similarity."""
+    return f"ceil({percent} * ({a} + {b}) / {100 + percent})"
+
+
 def link_groups(df: DataFrame, text: str, key: str, n: int = 5, percent: int = 80) -> DataFrame:
     """(key, n_shingles, component_id) for each row of df.
 
@@ -151,26 +157,29 @@ def link_groups(df: DataFrame, text: str, key: str, n: int = 5, percent: int = 8
     full = sets.where("n_shingles > 0 and id is not null")
     firsts = full.groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
     rows = full.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    columns = rows.select("id", F.col("n_shingles").cast("int").alias("n"), F.explode("rare").alias("column"))
-    several = columns.groupBy("column").agg(F.count("*").alias("texts"), F.min("id").alias("first")).where("texts > 1")
-    shared = columns.join(several.select("column", "first"), "column").checkpoint()
-
-    similar_size = f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)"
-    sizes = rows.select(F.col("id").alias("a"), F.col("n_shingles").alias("a_n"))
-    pairs = shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"), F.col("n").alias("b_n")).distinct()
-    found = links(df, text, key, pairs.join(sizes, "a").where(similar_size).checkpoint(), n, percent).checkpoint()
+    columns = rows.select("id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("rare").alias("pos", "column"))
+    several = columns.groupBy("column").agg(
+        F.count("*").alias("texts"), F.min("n").alias("least_n"), F.min(F.struct("pos", "id", "n")).alias("first")).where("texts > 1")
+    shared = columns.join(several.drop("texts"), "column").where(
+        f"n - pos >= {needed_overlap('n', 'least_n', percent)}").checkpoint()
+
+    # All that two texts share comes at or after the first column in which they meet.
+    reachable = f"least(a_n - a_pos, b_n - b_pos) >= {needed_overlap('a_n', 'b_n', percent)}"
+    pairs = shared.where("id <> first.id").select(
+        F.col("first.id").alias("a"), F.col("first.n").alias("a_n"), F.col("first.pos").alias("a_pos"),
+        F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("pos").alias("b_pos")).where(reachable)
+    found = links(df, text, key, pairs.select("a", "b").distinct().checkpoint(), n, percent).checkpoint()
 
     groups = connected_components(found, "a", "b")
-    placed = shared.select("column", "id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
+    placed = shared.select("column", "id", "n", "pos").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     mixed = placed.groupBy("column").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_columns = placed.join(mixed.select("column"), "column").checkpoint()
     left, right = (open_columns.select("column", *(F.col(c).alias(f"{side}{name}") for c, name in (
-        ("id", ""), ("n", "_n"), ("component", "_group")))) for side in "ab")
-    rest = f"greatest(ceil({percent} * a_n / 100), ceil({percent} * b_n / 100)) - 1"
-    needed = f"ceil({percent} * (a_n + b_n) / {100 + percent})"
-    more = left.join(right, "column").where("a_group < b_group").where(similar_size).groupBy("a", "b", "a_n", "b_n").agg(
-        F.count("*").alias("overlap")).where(f"overlap >= {needed} - ({rest})").checkpoint()
+        ("id", ""), ("n", "_n"), ("pos", "_pos"), ("component", "_group")))) for side in "ab")
+    more = left.join(right, "column").where("a_group < b_group").where(reachable).groupBy("a", "b", "a_n", "b_n").agg(
+        F.count("*").alias("overlap"), F.max("a_pos").alias("a_pos"), F.max("b_pos").alias("b_pos")).where(
+        f"overlap + least(a_n - a_pos, b_n - b_pos) - 1 >= {needed_overlap('a_n', 'b_n', percent)}").checkpoint()
     found = found.union(links(df, text, key, more, n, percent))
 
     groups = connected_components(found, "a", "b").withColumnRenamed("node", "first")

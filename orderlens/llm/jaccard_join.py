@@ -158,20 +158,20 @@ def link_groups(df: DataFrame, text: str, key: str, n: int = 5, percent: int = 8
     firsts = full.groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
     rows = full.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
     columns = rows.select("id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("rare").alias("pos", "column"))
-    several = columns.groupBy("column").agg(
-        F.count("*").alias("texts"), F.min("n").alias("least_n"), F.min(F.struct("pos", "id", "n")).alias("first")).where("texts > 1")
+    several = columns.groupBy("column").agg(F.count("*").alias("texts"), F.min("n").alias("least_n")).where("texts > 1")
     shared = columns.join(several.drop("texts"), "column").where(
-        f"n - pos >= {needed_overlap('n', 'least_n', percent)}").checkpoint()
+        f"n - pos >= {needed_overlap('n', 'least_n', percent)}").drop("least_n").checkpoint()
+    least_edited = shared.groupBy("column").agg(F.min(F.struct("pos", "id", "n")).alias("first"))
 
     # All that two texts share comes at or after the first column in which they meet.
     reachable = f"least(a_n - a_pos, b_n - b_pos) >= {needed_overlap('a_n', 'b_n', percent)}"
-    pairs = shared.where("id <> first.id").select(
+    pairs = shared.join(least_edited, "column").where("id <> first.id").select(
         F.col("first.id").alias("a"), F.col("first.n").alias("a_n"), F.col("first.pos").alias("a_pos"),
         F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("pos").alias("b_pos")).where(reachable)
     found = links(df, text, key, pairs.select("a", "b").distinct().checkpoint(), n, percent).checkpoint()
 
     groups = connected_components(found, "a", "b")
-    placed = shared.select("column", "id", "n", "pos").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
+    placed = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     mixed = placed.groupBy("column").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_columns = placed.join(mixed.select("column"), "column").checkpoint()

@@ -67,7 +67,7 @@ def shingle_sets(df: DataFrame, text: str, key: str, n: int, percent: int) -> Da
     grow in proportion to the corpus. Rareness only decides the order, in which all texts agree.
     """
     def add(counters: np.ndarray, _: pa.RecordBatch, block: TextBlock) -> None:
-        counters += np.bincount((shingles(block, n)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        np.add.at(counters, (shingles(block, n)[0] % np.uint64(COUNTERS)).astype(np.int64), 1)
 
     counts = summed_counters(df.select(text), text, COUNTERS, add)
     usual = counts.mean()

@@ -1,30 +1,29 @@
 """Learning from the hand-labelled review queue: labels, TF-IDF, folds, classifiers, metrics.
 
 Feature tables (``word_tfidf`` / ``char_tfidf``) are long-form DataFrames computed with explode and
-aggregations, so they scale with the text volume. The classifiers are Spark ML pipelines:
-word 1-2-gram and character 3-5-gram vocabularies learnt from the training texts (bounded by
-``vocab_size``; the labelled rows are a small curated set, so the vocabulary is too), smoothed IDF
-(ln((1+N)/(1+df)) + 1), per-block L2 normalisation, and a class-weighted multinomial logistic
-regression whose regularisation (1/N with weights summing to N) equals an unscaled
-L2 penalty of one half, as in the usual C=1 formulation. Term frequencies inside the model are
-binary (presence), which equals sublinear tf for the short texts that dominate and keeps the
-pipeline JVM-side.
+aggregations, so they scale with the text volume. The classifiers use the same terms (words and word
+pairs, and runs of 3 to 5 characters), hashed into two blocks of fixed width: no vocabulary is collected
+and no term is dropped. Weights are 1 + ln(count), smoothed IDF (ln((1+N)/(1+df)) + 1) and L2
+normalisation per block. A class-weighted multinomial logistic regression learns from them. Its
+regularisation (1/N with weights summing to N) equals an unscaled L2 penalty of one half, as in the
+usual C=1 formulation.
 """
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
-    IDF, CountVectorizer, ElementwiseProduct, IndexToString, NGram, Normalizer, RegexTokenizer,
-    SQLTransformer, StringIndexer, VectorAssembler,
+    IDF, ElementwiseProduct, IndexToString, Normalizer, StringIndexer, VarianceThresholdSelector, VectorAssembler,
 )
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 from orderlens.functions.text import fold_text
@@ -45,7 +44,10 @@ TONE_ALIASES = {
 UNDECIDED_TONE = "Belirsiz"
 
 MAX_FOLDS = 3
-VOCAB_SIZE = 1 << 20
+# Width of each block of hashed terms. Saved models depend on it.
+HASHED_TERMS = 1 << 15
+
+log = logging.getLogger(__name__)
 
 
 class TrainingDataError(ValueError):
@@ -193,32 +195,37 @@ def char_tfidf(queue: DataFrame, text_col: str = "normalized_reason") -> DataFra
 
 @dataclass(frozen=True)
 class ClassifierConfig:
-    vocab_size: int = VOCAB_SIZE
-    max_iter: int = 100
-    rows_per_partition: int = 200_000
-    tol: float = 1e-6
+    max_iter: int = 3000
+    tol: float = 1e-5
     c: float = 1.0
 
 
-def _featurizer_stages(text_col: str, cfg: ClassifierConfig):
-    word = [
-        RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=r"(?U)\w\w+", gaps=False,
-                       toLowercase=True),
-        NGram(n=2, inputCol="_tokens", outputCol="_bigrams"),
-        SQLTransformer(statement="SELECT *, concat(_tokens, _bigrams) AS _words FROM __THIS__"),
-        CountVectorizer(inputCol="_words", outputCol="_word_tf", vocabSize=cfg.vocab_size, minDF=1.0,
-                        binary=True),
-    ]
-    char = [
-        SQLTransformer(statement=(
-            "SELECT *, flatten(transform(sequence(3, 5), n -> "
-            "if(length(_sq) >= n, transform(sequence(1, length(_sq) - n + 1), i -> substr(_sq, i, n)), "
-            "array()))) AS _chars FROM (SELECT *, regexp_replace(lower(" + text_col +
-            "), '(?U)\\\\s+', ' ') AS _sq FROM __THIS__)")),
-        CountVectorizer(inputCol="_chars", outputCol="_char_tf", vocabSize=cfg.vocab_size, minDF=1.0,
-                        binary=True),
-    ]
-    return word, char
+def hashed_counts(terms: Column, width: int = HASHED_TERMS) -> Column:
+    """Sparse vector with 1 + ln(count) of the terms in each of ``width`` hash buckets."""
+    def runs(buckets: Column) -> Column:
+        size = F.size(buckets)
+        # Where a run of equal buckets begins, and the end of the last one.
+        return F.filter(F.sequence(F.lit(0), size), lambda i: (i == 0) | (i == size) | (
+            F.get(buckets, i) != F.get(buckets, i - 1)))
+
+    def vector(buckets: Column, borders: Column) -> Column:
+        begins = F.slice(borders, 1, F.size(borders) - 1)
+        return F.struct(
+            F.lit(0).cast("byte").alias("type"), F.lit(width).alias("size"),
+            F.transform(begins, lambda i: F.get(buckets, i)).alias("indices"),
+            F.transform(begins, lambda i, k: 1 + F.log(F.get(borders, k + 1) - i)).alias("values"))
+
+    # transform over a one-element array names a value, so that it is computed once.
+    buckets = F.array(F.array_sort(F.transform(terms, lambda t: F.pmod(F.xxhash64(t), F.lit(width)).cast("int"))))
+    parts = F.transform(buckets, lambda b: F.transform(F.array(runs(b)), lambda r: vector(b, r))[0])[0]
+    # SQL has no function that makes a sparse vector, but reads one from JSON.
+    return F.from_json(F.to_json(F.struct(parts.alias("v"))), StructType().add("v", VectorUDT()))["v"]
+
+
+def with_hashed_terms(df: DataFrame, text_col: str) -> DataFrame:
+    """df with the vectors ``_word_tf`` and ``_char_tf`` that the classifiers read; null text counts as empty."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return df.select("*", hashed_counts(word_terms(text)).alias("_word_tf"), hashed_counts(char_terms(text)).alias("_char_tf"))
 
 
 def _smoothed_idf(tf: DataFrame, col: str, out: str) -> ElementwiseProduct:
@@ -228,48 +235,44 @@ def _smoothed_idf(tf: DataFrame, col: str, out: str) -> ElementwiseProduct:
 
 def fit_text_classifier(rows: DataFrame, text_col: str = "normalized_reason", label_col: str = "label",
                         cfg: ClassifierConfig = ClassifierConfig()) -> PipelineModel:
-    """Fit features and a class-balanced logistic regression on ``rows`` (text, label)."""
+    """Fit IDF weights and a class-balanced logistic regression on ``rows`` (text, label).
+
+    The model reads the columns of :func:`with_hashed_terms`.
+    """
     balance = class_balance(rows.select(F.col(label_col).alias("label")))
-    weighted = rows.join(F.broadcast(balance.select(F.col("label").alias(label_col), "class_weight")),
-                         label_col)
-    n = weighted.count()
-    word, char = _featurizer_stages(text_col, cfg)
-    stages = []
-    # Each optimiser iteration is one distributed pass; keep tasks proportional to the data.
-    data = weighted.repartition(max(1, -(-n // cfg.rows_per_partition)))
-    for st in word + char:
-        if isinstance(st, CountVectorizer):
-            st = st.fit(data)
-        data = st.transform(data)
-        stages.append(st)
-    data = data.cache()
-    word_idf = _smoothed_idf(data, "_word_tf", "_word_tfidf")
-    char_idf = _smoothed_idf(data, "_char_tf", "_char_tfidf")
-    tail = [
-        word_idf, char_idf,
+    weighted = rows.select(text_col, label_col).join(
+        F.broadcast(balance.select(F.col("label").alias(label_col), "class_weight")), label_col)
+    # Spread by text; adaptive execution then sizes the partitions by their bytes.
+    data = with_hashed_terms(weighted.repartition(text_col), text_col).cache()
+    n = data.count()
+    stages = [
+        _smoothed_idf(data, "_word_tf", "_word_tfidf"),
+        _smoothed_idf(data, "_char_tf", "_char_tfidf"),
         Normalizer(inputCol="_word_tfidf", outputCol="_word_vec", p=2.0),
         Normalizer(inputCol="_char_tfidf", outputCol="_char_vec", p=2.0),
         VectorAssembler(inputCols=["_word_vec", "_char_vec"], outputCol="_features"),
     ]
-    for st in tail:
-        data = st.transform(data)
     indexer = StringIndexer(inputCol=label_col, outputCol="_label_idx", stringOrderType="alphabetAsc").fit(data)
-    data = indexer.transform(data)
-    lr = LogisticRegression(featuresCol="_features", labelCol="_label_idx", weightCol="class_weight",
+    features = indexer.transform(PipelineModel(stages).transform(data))
+    # Buckets that are the same in every text, most of them empty, would only make each iteration longer.
+    used = VarianceThresholdSelector(featuresCol="_features", outputCol="_used", varianceThreshold=0.0).fit(features)
+    features = used.transform(features).select("_used", "_label_idx", "class_weight").cache()
+    lr = LogisticRegression(featuresCol="_used", labelCol="_label_idx", weightCol="class_weight",
                             family="multinomial", regParam=1.0 / (cfg.c * n), elasticNetParam=0.0,
                             standardization=False, maxIter=cfg.max_iter, tol=cfg.tol,
                             predictionCol="_pred_idx", probabilityCol="_prob", rawPredictionCol="_raw")
-    lr_model = lr.fit(data)
+    lr_model = lr.fit(features)
+    if lr_model.summary.totalIterations >= cfg.max_iter:
+        log.warning("The classifier did not converge in %d iterations", cfg.max_iter)
+    features.unpersist()
     data.unpersist()
     decode = IndexToString(inputCol="_pred_idx", outputCol="prediction", labels=indexer.labels)
-    return PipelineModel(stages=[*stages, *tail, lr_model, decode])
+    return PipelineModel([*stages, used, lr_model, decode])
 
 
-def predict(model: PipelineModel, df: DataFrame, out_col: str) -> DataFrame:
+def predict(model: PipelineModel, df: DataFrame, out_col: str, text_col: str = "normalized_reason") -> DataFrame:
     """Add ``out_col`` with the model's label; intermediate feature columns are dropped."""
-    original = df.columns
-    scored = model.transform(df)
-    return scored.select(*original, F.col("prediction").alias(out_col))
+    return model.transform(with_hashed_terms(df, text_col)).select(*df.columns, F.col("prediction").alias(out_col))
 
 
 def out_of_fold_predictions(folded: DataFrame, k: int, text_col: str = "normalized_reason",
@@ -284,7 +287,7 @@ def out_of_fold_predictions(folded: DataFrame, k: int, text_col: str = "normaliz
     """
     def fit_fold(f: int) -> DataFrame:
         model = fit_text_classifier(folded.where(F.col("fold") != f), text_col, "label", cfg)
-        return predict(model, folded.where(F.col("fold") == f), "predicted")
+        return predict(model, folded.where(F.col("fold") == f), "predicted", text_col)
 
     workers = max(1, min(k, parallelism or k))
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -327,7 +330,5 @@ def apply_model(model: PipelineModel | None, lines: DataFrame, out_col: str) ->
     """Score lines whose normalized_reason is non-blank; others (and all, without model) null."""
     if model is None:
         return lines.withColumn(out_col, F.lit(None).cast("string"))
-    original = lines.columns
-    scored = model.transform(lines)
-    return scored.select(*original, F.when(~_blank(F.col("normalized_reason")), F.col("prediction"))
-                         .alias(out_col))
+    return predict(model, lines, out_col).withColumn(
+        out_col, F.when(~_blank(F.col("normalized_reason")), F.col(out_col)))

@@ -75,6 +75,32 @@ def test_char_grams_span_words(spark):
     assert got[1] == []
 
 
+def test_hashed_terms_weigh_repeats(spark):
+    df = spark.createDataFrame([(1, "kargo kargo gec"), (2, "kargo gec"), (3, ""), (4, None)], "id long, t string")
+    got = {r.id: r._word_tf for r in learn.with_hashed_terms(df, "t").collect()}
+    assert sorted(got[1].values) == pytest.approx([1, 1, 1, 1 + math.log(2)])
+    assert sorted(got[2].values) == [1, 1, 1]
+    assert set(got[2].indices) < set(got[1].indices)
+    assert got[3].numNonzeros() == got[4].numNonzeros() == 0
+
+
+def test_classifier_learns_and_scores_odd_texts(spark):
+    rows = spark.createDataFrame([("beden kucuk", "size"), ("beden buyuk geldi", "size"), ("kargo gec", "delivery"),
+                                  ("kargo gelmedi", "delivery")], "normalized_reason string, label string")
+    model = learn.fit_text_classifier(rows)
+    lines = spark.createDataFrame([("beden olmadi",), ("kargo kargo",), (" ",), (None,)], "normalized_reason string")
+    got = {r.normalized_reason: r.found for r in learn.apply_model(model, lines, "found").collect()}
+    assert got == {"beden olmadi": "size", "kargo kargo": "delivery", " ": None, None: None}
+
+
+def test_metrics_by_hand(spark):
+    pairs = spark.createDataFrame([*zip("aaabbc", "aabbac")], "label string, predicted string")
+    got = learn.classification_metrics(pairs).first()
+    # a 2/3, b 1/2, c 1
+    assert (got.row_count, got.class_count) == (6, 3)
+    assert (got.accuracy, got.macro_f1, got.weighted_f1) == pytest.approx((4 / 6, 13 / 18, 4 / 6))
+
+
 def test_reason_classifier_beats_majority_and_scores_lines(spark, sf001, out_dir):
     metrics = {r.model: r for r in training.train_reason_classifier(spark, sf001, out_dir).collect()}
     rows = learn.reason_training_rows(tb.read_review_queue(spark, sf001))

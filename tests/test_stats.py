@@ -97,6 +97,23 @@ def test_welch_zero_variance_arm_and_min_size(spark):
     assert st.welch_t_tests(few, measures={"m": "v"}, targets={"cancelled": "is_cancelled"}).count() == 0
 
 
+def test_welch_values_by_hand(spark):
+    # Means 1 and 2, both variances 20/19, so 38 degrees of freedom.
+    rows = [(float(v), 1) for v in (0, 2)] * 10 + [(float(v), 0) for v in (1, 3)] * 10
+    df = spark.createDataFrame(rows, "v double, is_cancelled int")
+    r = st.welch_t_tests(df, measures={"m": "v"}, targets={"cancelled": "is_cancelled"}).first()
+    error = math.sqrt(2 / 19)
+    assert (r.mean_difference, r.t_statistic, r.degrees_of_freedom) == pytest.approx((-1, -1 / error, 38))
+    assert r.cohens_d == pytest.approx(-math.sqrt(19 / 20))
+    # 2.0244 is the tabulated 97.5 % quantile of t with 38 degrees of freedom.
+    assert (r.difference_ci_low, r.difference_ci_high) == pytest.approx((-1 - 2.0244 * error, -1 + 2.0244 * error), abs=1e-4)
+    # The share of the t density outside +-t, summed in small steps.
+    step = 1e-4
+    density = [(1 + ((i + 0.5) * step) ** 2 / 38) ** -19.5 for i in range(200_000)]
+    assert r.p_value == pytest.approx(sum(density[round(1 / error / step):]) / sum(density), rel=1e-3)
+    assert r.significant_05
+
+
 def test_top_city_ties_and_other_group(spark):
     cities = ["B"] * 3 + ["A"] * 3 + ["C"] * 2 + ["D", "E", "F", None, " "]
     df = spark.createDataFrame([(c, None, None, None, None) for c in cities],

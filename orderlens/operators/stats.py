@@ -296,15 +296,16 @@ def group_rates(orders: DataFrame, min_size: int = MIN_GROUP_SIZE,
     )
 
 
-def top_rate_groups(rates: DataFrame, top_n: int = 15) -> DataFrame:
-    """Per dimension the groups with the highest cancellation rate (ties by name)."""
-    w = Window.partitionBy("dimension").orderBy(F.desc("cancelled_rate"), F.asc("group_value"))
+def top_rate_groups(rates: DataFrame, top_n: int = 15, outcome: str = "cancelled") -> DataFrame:
+    """Per dimension the groups with the highest rate of an outcome, "cancelled" or "returned" (ties by name)."""
+    rate = f"{outcome}_rate"
+    w = Window.partitionBy("dimension").orderBy(F.desc(rate), F.asc("group_value"))
     return (
-        rates.select("dimension", "group_value", "order_count", "cancelled_rate")
+        rates.select("dimension", "group_value", "order_count", rate)
         .withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= top_n)
-        .select("dimension", "rank", "group_value", "order_count", "cancelled_rate",
-                F.format_string("%.1f%%", F.col("cancelled_rate") * 100).alias("cancelled_rate_text"))
+        .select("dimension", "rank", "group_value", "order_count", rate,
+                F.format_string("%.1f%%", F.col(rate) * 100).alias(f"{rate}_text"))
     )
 
 

@@ -130,3 +130,17 @@ def test_spread_read_keeps_rows_and_positions(spark, sf0001):
         return sorted(map(tuple, rows), key=lambda t: t[-1])
 
     assert by_pos(spread.collect()) == by_pos(plain.collect())
+
+
+def test_date_lags_and_cyclic_features(spark):
+    day = dt.datetime
+    df = spark.createDataFrame(
+        [(1, day(2024, 4, 1, 6), day(2024, 4, 2, 0, 5), day(2024, 3, 31, 23)), (2, None, day(2024, 4, 2), None)],
+        "id int, tarih timestamp_ntz, fatura_tarihi timestamp_ntz, return_request_date timestamp_ntz")
+    known, missing = ops.with_cyclic_features(ops.with_date_lags(df)).orderBy("id").collect()
+    # Whole calendar days, whatever the hour; a request before the order counts backwards.
+    assert (known.invoice_lag_days, known.return_lag_days) == (1, -1)
+    # April is a quarter of the year on, Monday starts the week, 6:00 is a quarter of the day.
+    circles = [(known[f"order_{part}_sin"], known[f"order_{part}_cos"]) for part in ("month", "day_of_week", "hour")]
+    assert [v for c in circles for v in c] == pytest.approx([1, 0, 0, 1, 1, 0])
+    assert missing.invoice_lag_days is missing.return_lag_days is missing.order_month_sin is None

@@ -114,6 +114,19 @@ def test_welch_values_by_hand(spark):
     assert r.significant_05
 
 
+def test_top_and_peak_groups(spark):
+    rates = spark.createDataFrame(
+        [("city", "A", 40, 10, 0.25, 2, 0.05), ("city", "B", 20, 5, 0.25, 4, 0.2), ("city", "C", 50, 5, 0.1, 10, 0.2)],
+        "dimension string, group_value string, order_count long, cancelled_count long, cancelled_rate double, "
+        "returned_count long, returned_rate double")
+    top = st.top_rate_groups(rates, top_n=2).orderBy("rank").collect()
+    assert [(r.rank, r.group_value, r.cancelled_rate_text) for r in top] == [(1, "A", "25.0%"), (2, "B", "25.0%")]
+    top = st.top_rate_groups(rates, top_n=2, outcome="returned").orderBy("rank").collect()
+    assert [(r.rank, r.group_value, r.returned_rate_text) for r in top] == [(1, "B", "20.0%"), (2, "C", "20.0%")]
+    peaks = {r.outcome: (r.group_value, r.event_count, r.order_count) for r in st.peak_rate_group(rates).collect()}
+    assert peaks == {"cancelled": ("A", 10, 40), "returned": ("B", 4, 20)}
+
+
 def test_top_city_ties_and_other_group(spark):
     cities = ["B"] * 3 + ["A"] * 3 + ["C"] * 2 + ["D", "E", "F", None, " "]
     df = spark.createDataFrame([(c, None, None, None, None) for c in cities],

@@ -130,3 +130,11 @@ def test_concurrent_fold_fits_match_sequential(spark, sf0001):
     one = sorted((r.review_id, r.predicted) for r in learn.out_of_fold_predictions(folded, k, parallelism=1).collect())
     many = sorted((r.review_id, r.predicted) for r in learn.out_of_fold_predictions(folded, k).collect())
     assert one == many and len(one) == folded.count()
+
+
+def test_tone_model_scores_lines(spark, sf0001, out_dir):
+    tones = set(learn.TONE_ALIASES.values()) - {learn.UNDECIDED_TONE}
+    scored = training.apply_tone_model(spark, sf0001, out_dir).collect()
+    assert len(scored) == spark.read.parquet(f"{sf0001}/return_requests.parquet").count()
+    assert {r.model_sentiment for r in scored} - {None} <= tones
+    assert all((r.model_sentiment is None) == (not r.normalized_reason.strip()) for r in scored)

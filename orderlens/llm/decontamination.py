@@ -13,13 +13,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.llm.wordarrays import SPACES, TextBlock, blocks, mix, ngrams, running_total
+from orderlens.llm.wordarrays import SPACES, TextBlock, blocks, in_text, mix, ngrams, running_total
 
-REPEATS = 24
+REPEATS = 32
 SAMPLED = 4
 _WORDS = np.array([not SPACES[c] and (c >= 0x80 or chr(c).isalnum()) for c in range(256)])
 
@@ -41,6 +42,8 @@ class ItemIndex:
         self.edits = (share * self.lengths).astype(np.int64)
         self.share = share
         self.pairs = np.unique(ngrams(words, texts, 2)[0])
+        self.openings = np.unique(np.concatenate(
+            [in_text(w[:e + 1], np.full(1, len(w))) for (_, w), e in zip(self.items, self.edits)] or [words]))
         self.sizes = np.unique(self.lengths)
         longest = int(self.lengths.max(initial=0))
         random = np.random.default_rng(seed)
@@ -84,22 +87,24 @@ class ItemIndex:
         known = np.zeros(len(padded), np.int64)
         if len(self.pairs):
             known[place[first]] = self.pairs[np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)] == pairs
-        # A found item begins where known pairs begin, give or take two words.
-        begins = np.flatnonzero(known[1:] > known[:-1]) + 1
-        begins = np.unique(np.append(begins, np.flatnonzero(known[:1]))[:, None] + np.arange(-2, 3))
-        begins = begins[(begins >= 0) & (begins < len(padded))]
         known = running_total(known)
         likely = np.zeros((len(self.sizes), len(padded)), bool)
         for row, size in zip(likely, self.sizes):
             row[:len(padded) - size + 1] = known[size - 1:-1] - known[:-size] >= size - 1 - 2 * int(self.share * size)
-        some_size = begins[likely[:, begins].any(axis=0)]
+        # The nearest passage can always begin with one of the item's first edits + 1 words.
+        some_size = place[likely.any(axis=0)[place]]
+        size, window = np.nonzero(likely[:, some_size])
+        other = ~np.isin(in_text(padded[some_size[window]], self.sizes[size]), self.openings)
+        likely[size[other], some_size[window[other]]] = False
+        some_size = some_size[likely[:, some_size].any(axis=0)]
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for begin in range(0, len(some_size), 2_000):
             some = some_size[begin:begin + 2_000]
             window, size = np.nonzero(likely[:, some].T)
             keys = self.keys(padded, some)[window, size].ravel()
-            low, high = np.searchsorted(self.sorted_keys, keys, "left"), np.searchsorted(self.sorted_keys, keys, "right")
-            counts = high - low
+            low, counts = np.searchsorted(self.sorted_keys, keys), np.zeros(len(keys), np.int64)
+            same = np.flatnonzero(self.sorted_keys[np.minimum(low, len(self.sorted_keys) - 1)] == keys)
+            counts[same] = np.searchsorted(self.sorted_keys, keys[same], "right") - low[same]
             hits = np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             found = np.unique(np.repeat(np.repeat(window, REPEATS), counts) * len(self.items) + self.key_items[hits])
             windows, items = found // len(self.items), found % len(self.items)
@@ -126,6 +131,15 @@ def edit_distances(target: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return distances.min(axis=1)
 
 
+def item_groups(items: DataFrame, share: float, at_once: int) -> Iterator[Broadcast[ItemIndex]]:
+    """Indexes of about ``at_once`` items each, from rows (key, text); empty texts are left out."""
+    items = items.where(F.length(items[1]) > 0)
+    groups = max(1, -(-items.count() // at_once))
+    for group in range(groups):
+        rows = items.where(F.pmod(F.xxhash64(items[0], items[1]), F.lit(groups)) == group).collect()
+        yield items.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows], share))
+
+
 def find_items(df: DataFrame, text: str, items: DataFrame, item_key: str, item_text: str, share: float = 0.2,
                keep: list[str] | None = None, items_at_once: int = 5_000) -> DataFrame:
     """One row for each text and benchmark item found in it, with ``first_word`` and ``edits``.
@@ -139,13 +153,8 @@ def find_items(df: DataFrame, text: str, items: DataFrame, item_key: str, item_t
     kept = [c for c in (keep or df.columns) if c != text and c.lower() not in {item_key.lower(), "first_word", "edits"}]
     schema = T.StructType([df.schema[c] for c in kept] + [T.StructField(item_key, items.schema[item_key].dataType),
                                                           T.StructField("first_word", T.LongType()), T.StructField("edits", T.LongType())])
-    items = items.where(F.length(item_text) > 0).select(item_key, item_text)
-    groups = max(1, -(-items.count() // items_at_once))
-
-    def search(group: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64(item_key, item_text), F.lit(groups)) == group).collect()
-        index = df.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows], share))
 
+    def search(index: Broadcast[ItemIndex]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part, block in blocks(batch, text):
@@ -157,19 +166,27 @@ def find_items(df: DataFrame, text: str, items: DataFrame, item_key: str, item_t
 
         return df.select(*dict.fromkeys([*kept, text])).mapInArrow(run, schema)
 
-    return reduce(DataFrame.unionByName, map(search, range(groups)))
+    return reduce(DataFrame.unionByName, map(search, item_groups(items.select(item_key, item_text), share, items_at_once)))
+
 
+def without_items(df: DataFrame, text: str, items: DataFrame, item_text: str, share: float = 0.2,
+                  items_at_once: int = 5_000) -> DataFrame:
+    """The rows of df in whose text no benchmark item is found (see :func:`find_items`), unchanged.
 
-def without_items(df: DataFrame, text: str, items: DataFrame, item_text: str, share: float = 0.2) -> DataFrame:
-    """The rows of df in whose text no benchmark item is found (see :func:`find_items`), unchanged."""
-    numbered = items.select(F.col(item_text).alias("_text")).where(F.length("_text") > 0).distinct()
-    index = df.sparkSession.sparkContext.broadcast(ItemIndex([(i, r[0]) for i, r in enumerate(numbered.collect())], share))
+    With more than one group of items, the rows left by each are checkpointed before the next, so that
+    a task holds a single group.
+    """
+    def search(df: DataFrame, index: Broadcast[ItemIndex]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, block in blocks(batch, text):
+                    clean = np.ones(part.num_rows, bool)
+                    clean[[f[0] for f in index.value.find(block)]] = False
+                    yield part.filter(pa.array(clean))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, block in blocks(batch, text):
-                clean = np.ones(part.num_rows, bool)
-                clean[[f[0] for f in index.value.find(block)]] = False
-                yield part.filter(pa.array(clean))
+        return df.mapInArrow(run, df.schema)
 
-    return df.mapInArrow(run, df.schema)
+    distinct = items.select(F.col(item_text).alias("_key"), F.col(item_text).alias("_text")).distinct()
+    for group, index in enumerate(item_groups(distinct, share, items_at_once)):
+        df = search(df.checkpoint() if group else df, index)
+    return df

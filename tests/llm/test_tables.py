@@ -75,6 +75,21 @@ def test_edited_items_are_found(spark):
     assert decontamination.find_items(df, "text", table.limit(0), "item_id", "text").count() == 0
 
 
+def test_items_after_words_of_other_items_are_found(spark):
+    """Invented words: the pairs before an item, and the one that leads to it, occur in other items too."""
+    long, middle, short = ([f"{c}{k}" for k in range(n)] for c, n in (("a", 30), ("b", 15), ("c", 4)))
+    items = [long, middle, short, long[12:24], ["a9", "b0", "e0", "e1", "a9", "c0", "e2", "e3"]]
+    texts = [["x", *long[:10], *middle, "y"], ["x", *long[:10], *short, "y"], ["x", *long, "y"], ["x", *long[:10], "y"]]
+    df = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.edits)
+             for r in decontamination.find_items(df, "text", table, "item_id", "text").collect()}
+    assert found == {(0, 1, 11, 0), (1, 2, 11, 0), (2, 0, 1, 0), (2, 3, 13, 0)}
+    for at_once in (1, 2, 5_000):
+        clean = decontamination.without_items(df, "text", table, "text", items_at_once=at_once)
+        assert [r.doc_id for r in clean.collect()] == [3]
+
+
 def test_archives_return_what_was_written(spark, out_dir):
     """Payloads are made up to hold record boundaries, line ends at their edges and long repeats."""
     long_one = "".join(random.Random(1).choices("abcé\r\n<>", k=150_000))

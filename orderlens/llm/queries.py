@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (cross_entropy, decontamination, importance, jaccard_join, packing, quality_rules, token_counts,
-                           toxicity, warc)
+from orderlens.llm import (cross_entropy, decontamination, importance, jaccard_join, neighbour_graph, packing, quality_rules,
+                           token_counts, toxicity, warc)
 from orderlens.session import ensure_checkpoint_dir, work_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -90,3 +90,10 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies of each document: 80 % of their five-word shingles in common."""
     ensure_checkpoint_dir(spark)
     return jaccard_join.link_groups(table(spark, folder, "documents").select("doc_id", "text"), "text", "doc_id")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten nearest neighbours of every hundredth vector, found in a neighbour graph of all."""
+    ensure_checkpoint_dir(spark)
+    found = neighbour_graph.nearest_neighbours(table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0)
+    return found.withColumnRenamed("id", "vec_id")

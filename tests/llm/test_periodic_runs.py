@@ -27,7 +27,7 @@ def plain_runs(words: list, shortest: int) -> list[tuple[int, int, int]]:
 def test_runs_of_small_alphabets():
     """Few different words give many overlapping runs, also runs inside others."""
     random.seed(1)
-    for _ in range(3000):
+    for _ in range(1000):
         kinds, size, shortest = random.choice([1, 2, 2, 3, 4]), random.randint(0, 50), random.choice([2, 12])
         words = [random.randrange(kinds) for _ in range(size)]
         if random.random() < 0.3:

@@ -353,14 +353,11 @@ def coverage_summary(orders: DataFrame, typed_lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- keeping the table current
 
-def merge_by_key(current: DataFrame, batch: DataFrame, key: str = KEY) -> DataFrame:
-    """Upsert: keys in ``batch`` take the batch row, new keys are inserted, none deleted.
-
-    Expressed as anti join + union so that only the current table's key column and the batch
-    are shuffled; AQE broadcasts the batch keys when the batch is small.
-    """
-    kept = current.join(batch.select(key), key, "left_anti")
-    return kept.unionByName(batch.select(*current.columns))
+def latest_rows(rows: DataFrame, keys: list[str], version: str, keep_version: bool = False) -> DataFrame:
+    """Per key the row of the highest version; a version repeated with the same rows counts once."""
+    values = [c for c in rows.columns if c not in keys and (keep_version or c != version)]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), version).alias("_latest"))
+    return latest.select(*keys, "_latest.*")
 
 
 def assert_batch_unique(batch: DataFrame, key: str = KEY) -> None:

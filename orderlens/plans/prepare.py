@@ -46,7 +46,7 @@ def prepare_orders_run(spark: SparkSession, input_dir: str, output_root: str,
     report = ops.quality_report(rows, lines).coalesce(1)
     sinks.write_run_table(report, output_root, QUALITY_TABLE, run_id)
     written.append(QUALITY_TABLE)
-    sinks.commit_run(spark, output_root, run_id, written, empty=[t for t in [UNMATCHED_TABLE] if t not in written])
+    sinks.publish_run(spark, output_root, run_id, written, empty=[t for t in [UNMATCHED_TABLE] if t not in written])
     return run_id
 
 

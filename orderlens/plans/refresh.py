@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ def full_refresh(spark: SparkSession, input_dir: str, output_root: str | None =
 
     parts = []
     for run_id in (prep_run, text_run, stats_run):
-        for table in _run_tables(spark, root, run_id):
+        for table in sinks.run_tables(spark, root, run_id):
             df = spark.read.parquet(sinks.run_path(root, table, run_id))
             parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(table).alias("table"), F.lit(run_id).alias("run_id"), "row_count"))
@@ -38,8 +36,3 @@ def full_refresh(spark: SparkSession, input_dir: str, output_root: str | None =
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def _run_tables(spark: SparkSession, root: str, run_id: str) -> list[str]:
-    meta = json.loads(sinks.read_text_file(spark, f"{root.rstrip('/')}/{sinks.COMMITS}/{run_id}"))
-    return meta["tables"]

@@ -65,7 +65,7 @@ def return_text_run(spark: SparkSession, input_dir: str, output_root: str,
                                                   extra_columns=("model_category", "model_sentiment"))
     for name, df in outputs.items():
         sinks.write_run_table(df, output_root, name, run_id)
-    sinks.commit_run(spark, output_root, run_id, [LINES_TABLE, *outputs])
+    sinks.publish_run(spark, output_root, run_id, [LINES_TABLE, *outputs])
     return run_id
 
 

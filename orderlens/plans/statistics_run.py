@@ -38,7 +38,7 @@ def statistical_run(spark: SparkSession, orders: DataFrame, output_root: str,
     stored_welch = spark.read.parquet(sinks.run_path(output_root, "welch_t_tests", run_id))
     sinks.write_run_table(st.significant_relations(stored_chi, stored_welch), output_root,
                           "significant_relations", run_id)
-    sinks.commit_run(spark, output_root, run_id, [*tables, "significant_relations"])
+    sinks.publish_run(spark, output_root, run_id, [*tables, "significant_relations"])
     return run_id
 
 

@@ -51,7 +51,7 @@ def _train(spark: SparkSession, rows: DataFrame, model_name: str, output_root: s
     root = _models_root(output_root)
     model.write().save(sinks.run_path(root, model_name, run_id))
     sinks.write_run_table(metrics.select(*METRIC_COLUMNS).coalesce(1), root, f"{model_name}_metrics", run_id)
-    sinks.commit_run(spark, root, run_id, [model_name, f"{model_name}_metrics"])
+    sinks.publish_run(spark, root, run_id, [model_name, f"{model_name}_metrics"])
     folded.unpersist()
     rows.unpersist()
     return run_id

@@ -1,4 +1,9 @@
-"""Keeping a current orders table: merge later export batches into it by order key."""
+"""Keeping a current orders table: merge later export batches into it by order key.
+
+A merge appends the batch to the table's folder, marked with the time of the merge; older rows stay as they
+are. The current table has, for each key, the row of its latest batch. A merge therefore costs as much as
+its batch, however large the table is, and a repeated merge changes nothing.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +14,7 @@ from orderlens.operators import orders as ops
 from orderlens.session import new_run_id
 from orderlens.sources import sinks
 
-CURRENT_TABLE = "orders_current"
+MERGED = "merged_at"
 
 
 def batch_orders(export_rows: DataFrame) -> DataFrame:
@@ -18,21 +23,23 @@ def batch_orders(export_rows: DataFrame) -> DataFrame:
     return ops.drop_private(domestic.withColumn("status_norm", ops.status_norm(F.col("siparis_sureci"))))
 
 
-def merge_batch(spark: SparkSession, table_root: str, batch: DataFrame, run_id: str | None = None) -> str:
-    """Create the table from ``batch`` or upsert ``batch`` into its current version.
+def merge_batch(table: str, batch: DataFrame) -> None:
+    """Create the table at the path ``table`` from ``batch``, or upsert ``batch`` into it.
 
     Fails when the batch holds one key twice. A key already present takes the batch row, new
-    keys are inserted, none is deleted; merging the same batch again gives the same table.
-    The new version is written next to the old one and published with one commit marker.
+    keys are inserted, none is deleted.
     """
     ops.assert_batch_unique(batch)
-    run_id = run_id or new_run_id()
-    current = sinks.read_latest(spark, table_root, CURRENT_TABLE)
-    merged = batch if current is None else ops.merge_by_key(current, batch.select(*current.columns))
-    sinks.write_run_table(merged, table_root, CURRENT_TABLE, run_id)
-    sinks.commit_run(spark, table_root, run_id, [CURRENT_TABLE])
-    return run_id
+    batch.withColumn(MERGED, F.lit(new_run_id())).write.mode("append").parquet(table)
+
+
+def current_orders(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest row of each key; None before the first merge."""
+    rows = sinks.read_if_present(spark, table)
+    return None if rows is None else ops.latest_rows(rows, [ops.KEY], MERGED)
 
 
-def current_orders(spark: SparkSession, table_root: str) -> DataFrame | None:
-    return sinks.read_latest(spark, table_root, CURRENT_TABLE)
+def compact(spark: SparkSession, table: str, target: str) -> None:
+    """Write the newest rows alone to a new folder, which can take the table's place."""
+    rows = spark.read.parquet(table)
+    ops.latest_rows(rows, [ops.KEY], MERGED, keep_version=True).write.mode("errorifexists").parquet(target)

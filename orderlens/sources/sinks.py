@@ -1,72 +1,29 @@
-"""Versioned table sinks.
+"""Output tables of the jobs, as plain Parquet folders.
 
-Every job run writes its tables into a new folder ``<root>/<table>/run=<run_id>`` and publishes
-them together by creating one commit marker ``<root>/_commits/<run_id>``. Readers resolve the
-newest committed run, so a re-run replaces what readers see (never appends), a failed run
-publishes nothing, and no earlier folder is deleted by the library; pruning old runs is left to
-the operator's retention policy.
+Every job run writes its tables into new folders ``<root>/<table>/run=<run_id>``. When all are complete, it
+appends their names to the small Parquet table ``<root>/published_runs``. Later jobs look up the newest run
+there. So a re-run replaces what readers see, a failed run publishes nothing, and no earlier folder is
+touched; removing old runs is left to the retention policy of the storage.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-COMMITS = "_commits"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
+PUBLISHED = "published_runs"
+PUBLISHED_SCHEMA = "run_id string, table string, has_rows boolean"
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
 
-
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it already exists (markers are write-once).
-
-    The text is written under a hidden name and then renamed, so a crash leaves no half-written file
-    that a reader would take for a marker.
-    """
-    fs, jpath = _fs(spark, path)
-    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{uuid.uuid4().hex}")
-    stream = fs.create(hidden, False)
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``; None if nothing was written there yet."""
     try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-    if fs.exists(jpath) or not fs.rename(hidden, jpath):
-        raise FileExistsError(path)
-
-
-def read_text_file(spark: SparkSession, path: str) -> str:
-    fs, jpath = _fs(spark, path)
-    stream = fs.open(jpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    names = (str(s.getPath().getName()) for s in fs.listStatus(jpath))
-    return sorted(n for n in names if not n.startswith("."))
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def run_path(root: str, table: str, run_id: str) -> str:
@@ -75,7 +32,7 @@ def run_path(root: str, table: str, run_id: str) -> str:
 
 def write_run_table(df: DataFrame, root: str, table: str, run_id: str,
                     partition_by: list[str] | None = None) -> str:
-    """Write one table of a run (not yet visible to readers until :func:`commit_run`)."""
+    """Write one table of a run (readers see it from :func:`publish_run` on)."""
     path = run_path(root, table, run_id)
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
@@ -84,25 +41,33 @@ def write_run_table(df: DataFrame, root: str, table: str, run_id: str,
     return path
 
 
-def commit_run(spark: SparkSession, root: str, run_id: str, tables: list[str], empty: list[str] | None = None) -> None:
-    """Publish the run's tables at once. Tables named in ``empty`` are replaced by none."""
-    marker = f"{root.rstrip('/')}/{COMMITS}/{run_id}"
-    write_text_file(spark, marker, json.dumps({"run_id": run_id, "tables": sorted(tables), "empty": sorted(empty or [])}))
+def published_runs(spark: SparkSession, root: str) -> DataFrame:
+    found = read_if_present(spark, f"{root.rstrip('/')}/{PUBLISHED}", PUBLISHED_SCHEMA)
+    return spark.createDataFrame([], PUBLISHED_SCHEMA) if found is None else found
+
+
+def publish_run(spark: SparkSession, root: str, run_id: str, tables: list[str], empty: list[str] | None = None) -> None:
+    """Publish the run's tables at once, in one file. Tables named in ``empty`` are replaced by none."""
+    if not published_runs(spark, root).where(F.col("run_id") == run_id).isEmpty():
+        raise FileExistsError(f"run {run_id} is published already")
+    rows = [(run_id, t, True) for t in tables] + [(run_id, t, False) for t in empty or []]
+    spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{PUBLISHED}")
+
+
+def run_tables(spark: SparkSession, root: str, run_id: str) -> list[str]:
+    """Names of the tables that a run published."""
+    rows = published_runs(spark, root).where((F.col("run_id") == run_id) & F.col("has_rows"))
+    return sorted(r.table for r in rows.select("table").collect())
 
 
 def latest_run(spark: SparkSession, root: str, table: str) -> str | None:
-    """Run id of the newest committed run of ``table``; None if that run left the table out as empty."""
-    for name in reversed(list_names(spark, f"{root.rstrip('/')}/{COMMITS}")):
-        meta = json.loads(read_text_file(spark, f"{root.rstrip('/')}/{COMMITS}/{name}"))
-        if table in meta["tables"]:
-            return meta["run_id"]
-        if table in meta.get("empty", []):
-            return None
-    return None
+    """Run id of the newest published run of ``table``; None if that run left the table out as empty."""
+    runs = published_runs(spark, root).where(F.col("table") == table)
+    return runs.agg(F.max_by(F.when(F.col("has_rows"), F.col("run_id")), "run_id")).first()[0]
 
 
 def read_latest(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """The current version of ``table`` below ``root``, or None when it was never committed."""
+    """The current version of ``table`` below ``root``, or None when it was never published."""
     run_id = latest_run(spark, root, table)
     if run_id is None:
         return None

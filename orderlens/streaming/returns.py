@@ -6,27 +6,26 @@
 * :func:`run_scrubbed_reason_stream` appends scrubbed, classified lines to a parquet table with
   Spark's file sink (exactly-once through its metadata log); raw reason text is not written.
 
-Upserted tables are change logs: each micro-batch writes the new figures of the keys it touched
-into an attempt folder and then creates a write-once commit marker named by the batch id. A
-replayed batch whose marker exists is skipped, so each input row counts exactly once across
-restarts; readers take, per key, the row of the highest committed batch.
+Upserted tables are plain Parquet folders to which each micro-batch appends the new figures of the keys it
+touched, with its batch number. Readers take, per key, the row of the highest batch. The figures are totals, not
+differences, so a batch that a restart repeats adds the same rows once more and changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import returns as rt
 from orderlens.functions.text import clean_cell
-from orderlens.operators.orders import KEY, parse_plain_decimal, parse_request_time
+from orderlens.operators.orders import KEY, latest_rows, parse_plain_decimal, parse_request_time
 from orderlens.sources import sinks
 from orderlens.session import new_run_id, work_path
 from orderlens.sources.tables import RETURN_LINE_SCHEMA, read_category_rules, read_product_rules
 
-BATCH = "_batch"
+BATCH = "batch_number"
 
 
 def read_line_stream(spark: SparkSession, source: str, base_path: str | None = None,
@@ -46,37 +45,20 @@ def stream_for_table(spark: SparkSession, input_dir: str, table: str = "return_r
     return read_line_stream(spark, f"{root}/{table}.parque[t]", base_path=root)
 
 
-# ---------------------------------------------------------------- upserted change-log tables
+# ---------------------------------------------------------------- upserted tables
 
-class ChangeLogSink:
+def append_figures(table_path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer of an upserted table (see module docstring)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_path)
 
-    def __init__(self, table_path: str):
-        self.table_path = table_path.rstrip("/")
+    return write
 
-    def marker(self, batch_id: int) -> str:
-        return f"{self.table_path}/_committed/{batch_id:020d}"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if sinks.path_exists(spark, self.marker(batch_id)):
-            return
-        attempt = f"{self.table_path}/data/batch={batch_id:020d}/attempt={uuid.uuid4().hex}"
-        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(attempt)
-        sinks.write_text_file(spark, self.marker(batch_id), attempt)
-
-
-def read_change_log(spark: SparkSession, table_path: str, keys: list[str], schema: str) -> DataFrame:
-    """Current content of an upserted table: per key, the row of the highest committed batch."""
-    root = table_path.rstrip("/")
-    attempts = [sinks.read_text_file(spark, f"{root}/_committed/{name}")
-                for name in sinks.list_names(spark, f"{root}/_committed")]
-    if not attempts:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(*attempts)
-    value_cols = [c for c in rows.columns if c not in keys and c != BATCH]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, "_v.*")
+def latest_figures(spark: SparkSession, table_path: str, keys: list[str], schema: str) -> DataFrame:
+    """Current content of an upserted table: per key, the row of the highest batch."""
+    rows = sinks.read_if_present(spark, table_path)
+    return spark.createDataFrame([], schema) if rows is None else latest_rows(rows, keys, BATCH)
 
 
 def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, query_name: str | None):
@@ -114,11 +96,11 @@ def order_summary_updates(lines: DataFrame) -> DataFrame:
 def run_return_summary_stream(lines: DataFrame, table_path: str, checkpoint: str,
                               available_now: bool = True, query_name: str | None = None):
     """Start the per-order summary stream; returns the StreamingQuery."""
-    return _start(order_summary_updates(lines), ChangeLogSink(table_path), checkpoint, available_now, query_name)
+    return _start(order_summary_updates(lines), append_figures(table_path), checkpoint, available_now, query_name)
 
 
 def read_return_summary(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_change_log(spark, table_path, [KEY], SUMMARY_SCHEMA)
+    return latest_figures(spark, table_path, [KEY], SUMMARY_SCHEMA)
 
 
 # ---------------------------------------------------------------- month x category counts
@@ -135,12 +117,12 @@ def monthly_reason_updates(lines: DataFrame, category_rules: list[rt.Rule]) -> D
 
 def run_monthly_reason_stream(lines: DataFrame, category_rules: list[rt.Rule], table_path: str,
                               checkpoint: str, available_now: bool = True, query_name: str | None = None):
-    return _start(monthly_reason_updates(lines, category_rules), ChangeLogSink(table_path), checkpoint,
+    return _start(monthly_reason_updates(lines, category_rules), append_figures(table_path), checkpoint,
                   available_now, query_name)
 
 
 def read_monthly_reasons(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_change_log(spark, table_path, ["month", "primary_category"], MONTHLY_SCHEMA)
+    return latest_figures(spark, table_path, ["month", "primary_category"], MONTHLY_SCHEMA)
 
 
 # ---------------------------------------------------------------- scrubbed line table

@@ -97,7 +97,7 @@ def test_duplicate_keys_listed_and_fail(spark):
 def test_prepare_fails_before_writing_on_repeated_keys(spark, data_root, out_dir):
     with pytest.raises(ops.DuplicateOrderKeyError):
         prepare.prepare_orders(spark, os.path.join(data_root, "odd"), out_dir)
-    assert sinks.list_names(spark, out_dir) == []
+    assert os.listdir(out_dir) == []
 
 
 def test_prepare_writes_tables_and_reruns_replace(spark, sf0001, out_dir):

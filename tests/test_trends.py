@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from datetime import datetime
 
 import pytest
@@ -44,14 +43,14 @@ def test_headers():
         "siparis_no", "il_teslimat", "e_posta_adresi", "tutar"]
 
 
-def test_markers_are_whole_and_empty_tables_replace_old_ones(spark, out_dir):
+def test_runs_show_once_published_and_empty_tables_replace_old_ones(spark, out_dir):
     one = spark.range(1)
     sinks.write_run_table(one, out_dir, "rest", "run1")
-    sinks.commit_run(spark, out_dir, "run1", ["rest"])
+    sinks.publish_run(spark, out_dir, "run1", ["rest"])
     assert sinks.read_latest(spark, out_dir, "rest").count() == 1
-    with open(f"{out_dir}/_commits/.half-written", "w") as f:
-        f.write(json.dumps({})[:1])
-    sinks.commit_run(spark, out_dir, "run2", ["orders"], empty=["rest"])
+    sinks.write_run_table(spark.range(5), out_dir, "rest", "run1b")
+    assert sinks.read_latest(spark, out_dir, "rest").count() == 1
+    sinks.publish_run(spark, out_dir, "run2", ["orders"], empty=["rest"])
     assert sinks.read_latest(spark, out_dir, "rest") is None
     with pytest.raises(FileExistsError):
-        sinks.commit_run(spark, out_dir, "run2", ["orders"])
+        sinks.publish_run(spark, out_dir, "run2", ["orders"])

@@ -66,7 +66,7 @@ def canonical_reason_labels(queue: DataFrame, fixes: dict = REASON_LABEL_FIXES)
     label = first
     for old, new in fixes.items():
         label = F.when(first == old, F.lit(new)).otherwise(label)
-    keep = [c for c in ("review_id", "normalized_reason", "primary_category", POS) if c in queue.columns]
+    keep = [c for c in ("review_id", "normalized_reason", "primary_category", "refreshed_at", POS) if c in queue.columns]
     return (queue.where(~_blank(F.col("manual_category")))
             .select(*keep, label.alias("label"))
             .where(~_blank(F.col("label"))))
@@ -92,6 +92,16 @@ def reason_training_rows(queue: DataFrame) -> DataFrame:
     return canonical_reason_labels(queue).where(~_blank(F.col("normalized_reason")))
 
 
+def first_labelled_rows(history: DataFrame) -> DataFrame:
+    """Training rows of dated queue copies: of each review_id those of the earliest refresh that has any.
+
+    Repeated rows of that refresh all count.
+    """
+    rows = reason_training_rows(history)
+    first = rows.groupBy("review_id").agg(F.min("refreshed_at").alias("refreshed_at"))
+    return rows.join(first, ["review_id", "refreshed_at"], "left_semi")
+
+
 def tone_training_rows(queue: DataFrame) -> DataFrame:
     return (canonical_tone_labels(queue).where(F.col("is_training") & ~_blank(F.col("normalized_reason")))
             .withColumnRenamed("sentiment", "label").drop("is_training"))

@@ -9,12 +9,14 @@ from orderlens.operators import orders as ops
 from orderlens.plans.inputs import default_output_root, export_rows, typed_lines
 from orderlens.session import new_run_id
 from orderlens.sources import sinks
+from orderlens.sources.tables import POS
 
 ORDERS_TABLE = "orders"
 UNMATCHED_TABLE = "unmatched_return_lines"
 QUALITY_TABLE = "quality_report"
 
-UNMATCHED_COLUMNS = ("siparis_no", "talep_tarihi", "urun_adi", "alt_urun_adi", "iade_nedeni",
+# Return lines keep their place in the raw table, which orders the reasons of a return summary.
+UNMATCHED_COLUMNS = (POS, "siparis_no", "talep_tarihi", "urun_adi", "alt_urun_adi", "iade_nedeni",
                      "siparis_edilen_miktar", "iade_edilecek_miktar")
 
 

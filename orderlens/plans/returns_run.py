@@ -39,10 +39,16 @@ def tone_summary(scored: DataFrame) -> DataFrame:
 
 def return_text_run(spark: SparkSession, input_dir: str, output_root: str,
                     reason_model: PipelineModel | None = None, tone_model: PipelineModel | None = None,
-                    run_id: str | None = None) -> str:
+                    run_id: str | None = None, continue_queue: bool = False) -> str:
     """Classify, summarise and write; returns the run id. Personal data never reaches a
-    written text column: only the folded (scrubbed) reason is stored."""
+    written text column: only the folded (scrubbed) reason is stored.
+
+    The new review queue takes its labels from the input folder's labelled queue or, with
+    ``continue_queue``, from the queue that is published below ``output_root``. That one stays
+    in place until the new queue is complete.
+    """
     run_id = run_id or new_run_id()
+    previous = sinks.read_latest(spark, output_root, REVIEW_QUEUE) if continue_queue else previous_queue(spark, input_dir)
     category_rules, _ = rules(spark, input_dir)
     lines = classified_lines(spark, input_dir)
     lines = learn.apply_model(reason_model, lines, "model_category")
@@ -61,7 +67,7 @@ def return_text_run(spark: SparkSession, input_dir: str, output_root: str,
     outputs["product_reason_matrix"] = rt.product_reason_matrix(counts, category_rules)
     outputs[TONE_SUMMARY] = (tone_summary(stored) if tone_model is not None
                              else spark.createDataFrame([], TONE_SUMMARY_SCHEMA))
-    outputs[REVIEW_QUEUE] = rt.build_review_queue(stored, previous_queue(spark, input_dir),
+    outputs[REVIEW_QUEUE] = rt.build_review_queue(stored, previous,
                                                   extra_columns=("model_category", "model_sentiment"))
     for name, df in outputs.items():
         sinks.write_run_table(df, output_root, name, run_id)
@@ -69,6 +75,28 @@ def return_text_run(spark: SparkSession, input_dir: str, output_root: str,
     return run_id
 
 
+def published_queue(spark: SparkSession, output_root: str) -> DataFrame | None:
+    """The current review queue, for people to label; None before the first run."""
+    return sinks.read_latest(spark, output_root, REVIEW_QUEUE)
+
+
+def store_labels(spark: SparkSession, output_root: str, labelled: DataFrame) -> str:
+    """Publish the review queue with the labels that people typed into it; returns the run id.
+
+    ``labelled`` is the published queue with other manual_category and manual_sentiment values. Fails with
+    ValueError if its review ids are not those of the published queue, so that no row gets lost on the way.
+    """
+    current = published_queue(spark, output_root)
+    ids = [df.agg(F.count("*"), F.count_distinct("review_id"), F.sum(F.xxhash64("review_id").cast("decimal(38,0)"))).first()
+           for df in (current, labelled)]
+    if ids[0] != ids[1]:
+        raise ValueError("the labelled rows are not those of the published review queue")
+    run_id = new_run_id()
+    sinks.write_run_table(labelled.select(*current.columns), output_root, REVIEW_QUEUE, run_id)
+    sinks.publish_run(spark, output_root, run_id, [REVIEW_QUEUE])
+    return run_id
+
+
 def return_text_report(spark: SparkSession, input_dir: str, output_root: str | None = None) -> DataFrame:
     """Whole return-reason run by the keyword rules; returns the published category summary."""
     root = output_root or default_output_root(spark, input_dir)

@@ -157,3 +157,26 @@ def oof_reason_predictions(spark: SparkSession, input_dir: str,
     k = learn.fold_count(learn.class_balance(rows).collect())
     folded = learn.stratified_folds(rows, k)
     return learn.out_of_fold_predictions(folded, k, cfg=cfg).select("review_id", "label", "predicted", "fold")
+
+
+def model_period_check(spark: SparkSession, input_dir: str, start: str = "2025-01-01",
+                       cfg: learn.ClassifierConfig = learn.ClassifierConfig()) -> DataFrame:
+    """Accuracy of the reason classifier and of the keyword rules on labels given since ``start``.
+
+    The classifier learns from the labels given before. Labels come from the dated copies of the review queue,
+    each row counting at the refresh that first has a usable label for it.
+    """
+    history = spark.read.parquet(tb.table_path(input_dir, "review_queue_history"))
+    return period_accuracy(learn.first_labelled_rows(history), start, cfg)
+
+
+def period_accuracy(rows: DataFrame, start: str, cfg: learn.ClassifierConfig = learn.ClassifierConfig()) -> DataFrame:
+    """Per refresh since ``start``: rows, and the shares that the rules and a model of the earlier rows get right."""
+    earlier = F.col("refreshed_at") < F.lit(start).cast("timestamp_ntz")
+    past = rows.where(earlier)
+    if past.select("label").distinct().count() < 2:
+        raise learn.TrainingDataError(f"need at least two label classes before {start}")
+    tested = learn.predict(learn.fit_text_classifier(past, cfg=cfg), rows.where(~earlier), "predicted")
+    return tested.groupBy("refreshed_at").agg(
+        F.count("*").alias("row_count"), *(F.avg(F.coalesce(F.col(guess) == F.col("label"), F.lit(False)).cast("double")).alias(name)
+                                           for guess, name in (("primary_category", "rule_accuracy"), ("predicted", "model_accuracy"))))

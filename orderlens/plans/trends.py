@@ -1,4 +1,4 @@
-"""Developments over time and place: rising return reasons, rates per city, labelling progress."""
+"""Developments over time and place: rising return reasons, rates per city, labelling progress, early returns, gaps in the rules."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from orderlens.functions.text import clean_cell
 from orderlens.operators import orders as ops
 from orderlens.operators import returns as rt
 from orderlens.operators.stats import DEFAULT_DIMENSIONS
-from orderlens.plans.inputs import checked_export_rows, classified_lines
+from orderlens.plans.inputs import checked_export_rows, classified_lines, export_rows, rules, typed_lines
 from orderlens.session import ensure_checkpoint_dir
-from orderlens.sources.tables import table_path
+from orderlens.sources.tables import read_return_lines, table_path
 
 
 def reason_trend(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -48,8 +48,8 @@ def share_changes(counts: DataFrame) -> DataFrame:
 
 
 def city_return_rates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Cancellation and return rate of every delivery city, with Wilson intervals."""
-    return city_rates(ops.with_status_flags(ops.domestic_orders(checked_export_rows(spark, input_dir))))
+    """Cancellation and return rate of every delivery city, with Wilson intervals; repeated order keys count as rows."""
+    return city_rates(ops.with_status_flags(ops.domestic_orders(export_rows(spark, input_dir))))
 
 
 def city_rates(orders: DataFrame) -> DataFrame:
@@ -76,3 +76,45 @@ def labelled_shares(history: DataFrame) -> DataFrame:
     counts = history.groupBy("refreshed_at").agg(
         F.count("*").alias("queue_rows"), *(F.count_if(x).alias(f"{name}_rows") for name, x in labelled.items()))
     return counts.select("*", *((100 * F.col(f"{name}_rows") / F.col("queue_rows")).alias(f"{name}_share") for name in labelled))
+
+
+def return_request_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many orders of each month had a return request soon after the order, and at all."""
+    lines = typed_lines(spark, input_dir).where(F.col(ops.KEY).isNotNull())
+    requests = lines.groupBy(ops.KEY).agg(F.min("talep_tarihi").alias("return_request_date"))
+    return request_cohorts(ops.domestic_orders(checked_export_rows(spark, input_dir)), requests)
+
+
+def request_cohorts(orders: DataFrame, requests: DataFrame, days: tuple[int, ...] = (2, 7, 14)) -> DataFrame:
+    """Per order month: orders, those with a first request within ``days`` of the order, and with any request.
+
+    ``requests`` has one row per order key, whose return_request_date may be null. Orders without a time are
+    left out. Each span includes the shorter ones, and requests dated before their order.
+    """
+    dated = orders.where(F.col("tarih").isNotNull()).select(ops.KEY, "tarih")
+    joined = dated.join(requests.withColumn("is_requested", F.lit(True)), ops.KEY, "left")
+    lag = F.datediff(F.to_date("return_request_date"), F.to_date("tarih"))
+    return joined.groupBy(F.date_format("tarih", "yyyy-MM").alias("order_month")).agg(
+        F.count("*").alias("order_count"), *(F.count_if(lag <= n).alias(f"requested_{n}d") for n in days),
+        F.count("is_requested").alias("requested_any")).withColumn("request_rate", F.col("requested_any") / F.col("order_count"))
+
+
+def rule_gap_words(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Words of return reasons that no keyword rule matches, for people who extend the rules."""
+    lines = rt.classify_reasons(read_return_lines(spark, input_dir, with_position=False), rules(spark, input_dir)[0])
+    return unmatched_words(lines.withColumn(ops.KEY, clean_cell(ops.KEY)))
+
+
+def unmatched_words(lines: DataFrame) -> DataFrame:
+    """Per word of a line without a category: such lines, all lines with the word, and distinct orders of the former.
+
+    ``lines`` has siparis_no, normalized_reason and category_count. A line counts once for each of its words.
+    Lines are first counted per word and order, so that neither a frequent word nor an order with many lines
+    gathers in one task.
+    """
+    words = F.array_distinct(F.filter(F.split("normalized_reason", " "), lambda w: F.length(w) >= 2))
+    per_order = lines.select(ops.KEY, F.explode(words).alias("word"), (F.col("category_count") == 0).alias("is_open")).groupBy("word", ops.KEY).agg(
+        F.count("*").alias("lines"), F.count_if("is_open").alias("open_lines"))
+    return per_order.groupBy("word").agg(
+        F.sum("open_lines").alias("unmatched_lines"), F.sum("lines").alias("all_lines"),
+        F.count_if((F.col("open_lines") > 0) & F.col(ops.KEY).isNotNull()).alias("unmatched_orders")).where("unmatched_lines > 0")

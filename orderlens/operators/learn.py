@@ -336,6 +336,12 @@ def classification_metrics(pairs: DataFrame, label_col: str = "label", pred_col:
     )
 
 
+def methods(reason_model: PipelineModel | None, tone_model: PipelineModel | None) -> tuple[str, str]:
+    """Names of the methods that give reason and tone with these models."""
+    return ("tfidf_logistic" if reason_model is not None else "rule_based",
+            "tfidf_logistic" if tone_model is not None else "not_trained")
+
+
 def apply_model(model: PipelineModel | None, lines: DataFrame, out_col: str) -> DataFrame:
     """Score lines whose normalized_reason is non-blank; others (and all, without model) null."""
     if model is None:

@@ -24,6 +24,7 @@ PRODUCT_REASON = "product_reason"
 MONTHLY_REASON = "monthly_reason"
 TONE_SUMMARY = "tone_summary"
 REVIEW_QUEUE = "review_queue"
+METHODS = "return_text_methods"
 
 LINE_COLUMNS = (KEY, "talep_tarihi", "normalized_reason", "primary_category", "detected_categories",
                 "nlp_confidence", "category_count", "product_type", "model_category", "model_sentiment",
@@ -32,6 +33,14 @@ LINE_COLUMNS = (KEY, "talep_tarihi", "normalized_reason", "primary_category", "d
 TONE_SUMMARY_SCHEMA = "sentiment string, return_lines bigint, unique_orders bigint, share_of_return_lines double"
 
 
+METHODS_SCHEMA = "reason_method string, tone_method string, review_queue_rows bigint"
+
+
+def largest_first(summary: DataFrame) -> DataFrame:
+    """A summary (one row per category, product type or tone) in the order people read it, as one file."""
+    return summary.orderBy(F.desc("return_lines"), summary.columns[0]).coalesce(1)
+
+
 def tone_summary(scored: DataFrame) -> DataFrame:
     """Per model tone: lines, distinct orders, share among scored lines (unscored excluded)."""
     return rt.share_summary(scored.where(F.col("model_sentiment").isNotNull()), "model_sentiment", "sentiment")
@@ -58,20 +67,23 @@ def return_text_run(spark: SparkSession, input_dir: str, output_root: str,
     stored = spark.read.parquet(sinks.run_path(output_root, LINES_TABLE, run_id))
 
     outputs = {
-        REASON_SUMMARY: rt.share_summary(stored, "effective_category", "primary_category"),
-        PRODUCT_SUMMARY: rt.share_summary(stored, "product_type"),
+        REASON_SUMMARY: largest_first(rt.share_summary(stored, "effective_category", "primary_category")),
+        PRODUCT_SUMMARY: largest_first(rt.share_summary(stored, "product_type")),
         MONTHLY_REASON: rt.monthly_reasons(stored, "effective_category"),
     }
     counts = rt.product_reason_counts(stored, "effective_category")
     outputs[PRODUCT_REASON] = counts
     outputs["product_reason_matrix"] = rt.product_reason_matrix(counts, category_rules)
-    outputs[TONE_SUMMARY] = (tone_summary(stored) if tone_model is not None
+    outputs[TONE_SUMMARY] = (largest_first(tone_summary(stored)) if tone_model is not None
                              else spark.createDataFrame([], TONE_SUMMARY_SCHEMA))
     outputs[REVIEW_QUEUE] = rt.build_review_queue(stored, previous,
                                                   extra_columns=("model_category", "model_sentiment"))
     for name, df in outputs.items():
         sinks.write_run_table(df, output_root, name, run_id)
-    sinks.publish_run(spark, output_root, run_id, [LINES_TABLE, *outputs])
+    queue_rows = spark.read.parquet(sinks.run_path(output_root, REVIEW_QUEUE, run_id)).count()
+    methods = spark.createDataFrame([(*learn.methods(reason_model, tone_model), queue_rows)], METHODS_SCHEMA)
+    sinks.write_run_table(methods, output_root, METHODS, run_id)
+    sinks.publish_run(spark, output_root, run_id, [LINES_TABLE, *outputs, METHODS])
     return run_id
 
 

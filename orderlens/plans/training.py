@@ -6,6 +6,8 @@ metrics next to them; scoring loads the newest committed model or falls back to
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from orderlens.session import new_run_id
 from orderlens.sources import sinks
 from orderlens.sources import tables as tb
 
+log = logging.getLogger(__name__)
+
 REASON_MODEL = "reason_model"
 TONE_MODEL = "tone_model"
 REQUIRED_REASON_COLUMNS = ("review_id", "normalized_reason", "manual_category", "primary_category")
@@ -121,8 +125,9 @@ def scored_lines(spark: SparkSession, input_dir: str, reason_model: PipelineMode
     lines = learn.apply_model(reason_model, lines, "model_category")
     lines = learn.apply_model(tone_model, lines, "model_sentiment")
     lines = lines.withColumn("effective_category", F.coalesce("model_category", "primary_category"))
-    return (lines, "tfidf_logistic" if reason_model is not None else "rule_based",
-            "tfidf_logistic" if tone_model is not None else "not_trained")
+    reason_method, tone_method = learn.methods(reason_model, tone_model)
+    log.info("return lines are scored with reason method %s and tone method %s", reason_method, tone_method)
+    return lines, reason_method, tone_method
 
 
 def apply_reason_model(spark: SparkSession, input_dir: str, output_root: str | None = None) -> DataFrame:

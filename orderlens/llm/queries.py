@@ -12,8 +12,7 @@ from orderlens.llm import (cross_entropy, decontamination, importance, jaccard_j
 from orderlens.session import ensure_checkpoint_dir, work_path
 
 TOKENIZER = "word_bpe_49k.json"
-# Texts are packed for models that read UTF-8 bytes, so a text's byte length is its token count.
-BYTE_CONTEXT = 8192
+CONTEXT = 2048
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,10 +33,15 @@ def sampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     return weighted.withColumn("kept", importance.sample_key("doc_id") >= least)
 
 
-def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Tokens of each document; ``tokenizers`` is the folder of tokenizer files (default: TOKENIZER_DIR)."""
+def with_token_counts(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """doc_id, n_bytes, n_tokens and over_limit; ``tokenizers`` is the folder of tokenizer files (default: TOKENIZER_DIR)."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return token_counts.count_tokens(table(spark, folder, "documents"), "text", path, keep=["doc_id"])
+    return token_counts.count_tokens(documents, "text", path, context=CONTEXT, keep=["doc_id"])
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of each document."""
+    return with_token_counts(table(spark, folder, "documents"), tokenizers)
 
 
 def document_cross_entropy(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,9 +85,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of each document's segments in training batches of byte tokens."""
-    lengths = table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("n_tokens"))
-    return packing.pack(lengths, "doc_id", "n_tokens", context=BYTE_CONTEXT)
+    """Place of each document's segments in training batches."""
+    return pack_by_tokens(spark, table(spark, folder, "documents"))
+
+
+def pack_by_tokens(spark: SparkSession, documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Count the tokens of each text, and cut and pack the texts by these counts.
+
+    The counts are checkpointed, since packing reads them twice. Null and empty texts have no segment, and
+    repeated rows are packed one by one.
+    """
+    ensure_checkpoint_dir(spark)
+    lengths = with_token_counts(documents, tokenizers).select("doc_id", "n_tokens").checkpoint()
+    return packing.pack(lengths, "doc_id", "n_tokens", context=CONTEXT)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

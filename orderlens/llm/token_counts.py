@@ -53,7 +53,17 @@ def odd_bytes(data: np.ndarray) -> np.ndarray:
 def _hash_strings(strings: list[str]) -> np.ndarray:
     data = [s.encode() for s in strings]
     offsets = np.cumsum([0, *map(len, data)])
-    return TextBlock(np.frombuffer(b"".join(data), np.uint8), offsets).hashes(offsets[:-1], offsets[1:], lower=True)
+    return unit_hashes(TextBlock(np.frombuffer(b"".join(data), np.uint8), offsets), offsets[:-1], offsets[1:])
+
+
+def unit_hashes(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of units in any case, but in their own case where they may hold a special string such as <|endoftext|>."""
+    hashes = block.hashes(starts, ends, lower=True)
+    angles = running_total(block.data == ord("<"))
+    special = angles[ends] > angles[starts]
+    if special.any():
+        hashes[special] = block.hashes(starts[special], ends[special])
+    return hashes
 
 
 class UnitCounter:
@@ -100,7 +110,7 @@ class UnitCounter:
     def __call__(self, block: TextBlock) -> np.ndarray:
         """Token count of each text of the block."""
         starts, ends, texts, plain = units(block)
-        distinct, first, which = np.unique(block.hashes(starts, ends, lower=True), return_index=True, return_inverse=True)
+        distinct, first, which = np.unique(unit_hashes(block, starts, ends), return_index=True, return_inverse=True)
         at = np.minimum(np.searchsorted(self.units, distinct), len(self.units) - 1)
         known = self.units[at] == distinct
         counts = np.where(known, self.counts[at], 0)

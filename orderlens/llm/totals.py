@@ -66,6 +66,17 @@ def kth_largest(df: DataFrame, column: str, k: int) -> float | None:
     return None
 
 
+def mark_all(df: DataFrame, key: str, examples: DataFrame, flag: str, broadcast_keys: int = 2_000_000) -> DataFrame:
+    """df with a boolean ``flag``: whether its key is among those of ``examples``, however many they are.
+
+    Up to ``broadcast_keys`` keys are sent to every task; more are joined by a shuffle.
+    """
+    ids = examples.select(F.col(key).alias("_example")).where("_example is not null").distinct().checkpoint()
+    if ids.count() <= broadcast_keys:
+        ids = F.broadcast(ids)
+    return df.join(ids, F.col(key) == F.col("_example"), "left").withColumn(flag, F.col("_example").isNotNull()).drop("_example")
+
+
 def mark_examples(df: DataFrame, key: str, examples: DataFrame, most: int, flag: str = "_is_example") -> DataFrame:
     """df with a boolean ``flag``: whether its key is among at most ``most`` keys of ``examples``.
 

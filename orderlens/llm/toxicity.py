@@ -2,7 +2,8 @@
 
 The lexicon is learnt: words that labelled toxic texts hold and clean ones don't. Its trie is
 intersected with Levenshtein automata for one edit, compiled into a single transition table that
-runs over all words of a block at once. Hits inside quotation marks count apart from plain ones, and
+runs over all words of a block at once. A digit or sign inside a word stands for the letter it hides
+(id1ot) or for none (block-head). Hits between a pair of quotation marks count apart from plain ones, and
 so do hits close to other hits. A logistic regression on these few counts gives the score.
 """
 
@@ -20,16 +21,18 @@ from orderlens.llm.wordarrays import TextBlock, running_total, with_text_columns
 
 WINDOW_CHARS = 80
 MIN_LETTERS_TO_MISSPELL = 5
-FEATURES = ["terms", "plain_hits", "misspelt_hits", "quoted_hits", "close_hits", "hit_rate"]
+FEATURES = ["terms", "plain_hits", "misspelt_hits", "disguised_hits", "quoted_hits", "close_hits", "hit_rate"]
 
 _TABLE = 0x250
 _LETTER = np.array([chr(c).isalpha() for c in range(_TABLE)])
 _LOWER = np.array([ord(chr(c).lower()[0]) for c in range(_TABLE)], np.uint32)
+_DIGITS = np.array([chr(c) in "0123456789@$" for c in range(_TABLE)])
+_SIGNS = np.array([chr(c) in "0123456789@$!*#+-_.|" for c in range(_TABLE)])
 _QUOTES = np.array([ord(c) for c in "\"«»“”„‹›"], np.uint32)
 
 
 class TermAutomaton:
-    """Accepts each term, and with one edit after its first letter those long enough to misspell."""
+    """Accepts each term, and with one edit those long enough to misspell."""
 
     def __init__(self, terms: list[str]):
         self.terms = list(dict.fromkeys(terms))
@@ -47,7 +50,7 @@ class TermAutomaton:
 
         def state(reached: dict[int, int]) -> tuple:
             for node, edits in list(reached.items()):
-                if edits == 0 and node:  # a letter of the term is missing in the text
+                if edits == 0:  # a letter of the term is missing in the text
                     for child in children[node].values():
                         reached.setdefault(child, 1)
             return tuple(sorted(reached.items()))
@@ -58,13 +61,14 @@ class TermAutomaton:
                 if c in children[node]:
                     child = children[node][c]
                     reached[child] = min(edits, reached.get(child, 1))
-                if edits == 0 and node:  # another letter instead, or one too many
+                if edits == 0:  # another letter instead, or one too many
                     for child in (node, *children[node].values()):
                         reached.setdefault(child, 1)
             return state(reached)
 
-        numbers, rows, self.accepted, self.edits = {(): 0, ((0, 0),): 1}, [], [], []
-        for now in (todo := [(), ((0, 0),)]):
+        begin = state({0: 0})
+        numbers, rows, self.accepted, self.edits = {(): 0, begin: 1}, [], [], []
+        for now in (todo := [(), begin]):
             row = []
             for c in (None, *self.alphabet):  # None: any letter that no term has
                 then = step(now, c)
@@ -107,6 +111,21 @@ class TermAutomaton:
         return words[order], terms[order], edits[order]
 
 
+def disguised_words(codes: np.ndarray, letters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(start, end) of the words with a digit or sign between letters, or a digit before the first one."""
+    text_edge = np.zeros(len(codes) + 1, bool)
+    text_edge[offsets] = True
+    after_letter = np.append(False, letters[:-1])[:len(codes)] & ~text_edge[:-1]
+    before_letter = np.append(letters[1:], False)[:len(codes)] & ~text_edge[1:]
+    glue = _SIGNS[codes] & ~letters & before_letter & (after_letter | _DIGITS[codes])
+    inside = letters | glue
+    text_edge[1:-1] |= inside[1:] != inside[:-1]
+    edges = np.flatnonzero(text_edge)
+    glued = running_total(glue)
+    full = glued[edges[1:]] > glued[edges[:-1]]
+    return edges[:-1][full], edges[1:][full]
+
+
 def features(block: TextBlock, automaton: TermAutomaton) -> list[np.ndarray]:
     """The counts named in FEATURES for each text, on a logarithmic scale."""
     codes = np.frombuffer(block.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
@@ -122,19 +141,33 @@ def features(block: TextBlock, automaton: TermAutomaton) -> list[np.ndarray]:
     starts, ends = edges[:-1][full], edges[1:][full]
 
     words, terms, edits = automaton.find(codes, starts, ends)
-    texts = np.searchsorted(offsets, starts[words], "right") - 1
+    hidden_starts, hidden_ends = disguised_words(simple, letters, offsets)
+    hidden, more_terms, _ = automaton.find(codes, hidden_starts, hidden_ends)
+    open_hits = np.searchsorted(starts[words], hidden_ends[hidden]) > np.searchsorted(starts[words], hidden_starts[hidden])
+    hidden, more_terms = hidden[~open_hits], more_terms[~open_hits]
+    # From here on, starts and ends are those of the hits, in order of their texts.
+    n_words = block.count(np.searchsorted(offsets, starts, "right") - 1)
+    starts, ends = np.append(starts[words], hidden_starts[hidden]), np.append(ends[words], hidden_ends[hidden])
+    terms, edits = np.append(terms, more_terms), np.append(edits, np.full(len(hidden), 2))
+    order = np.argsort(starts, kind="stable")
+    starts, ends, terms, edits = starts[order], ends[order], terms[order], edits[order]
+    texts = np.searchsorted(offsets, starts, "right") - 1
     marks = running_total(np.isin(codes, _QUOTES))
-    before = marks[starts[words]] - marks[np.maximum(starts[words] - WINDOW_CHARS, offsets[texts])]
-    after = marks[np.minimum(ends[words] + WINDOW_CHARS, offsets[texts + 1])] - marks[ends[words]]
-    quoted = (before > 0) & (after > 0)
-    near = np.append(False, (np.diff(starts[words]) <= WINDOW_CHARS) & (np.diff(texts) == 0)) if len(words) else quoted
+    # Marks pair up within a line: a hit is quoted behind an odd number of them, with another one to come.
+    breaks = np.append(0, np.union1d(offsets, np.flatnonzero(codes == 0x0A)))
+    line = breaks[np.searchsorted(breaks, starts, "right") - 1]
+    inside = (marks[starts] - marks[line]) % 2 == 1
+    before = marks[starts] - marks[np.maximum(starts - WINDOW_CHARS, offsets[texts])]
+    after = marks[np.minimum(ends + WINDOW_CHARS, offsets[texts + 1])] - marks[ends]
+    quoted = inside & (before > 0) & (after > 0)
+    near = np.append(False, (np.diff(starts) <= WINDOW_CHARS) & (np.diff(texts) == 0)) if len(starts) else quoted
     distinct = np.unique(texts * (len(automaton.terms) + 1) + terms) // (len(automaton.terms) + 1)
-    counts = [block.count(distinct), *(block.count(texts[x]) for x in (~quoted & (edits == 0), ~quoted & (edits > 0), quoted, near))]
-    rate = 1000 * block.count(texts) / np.maximum(1, block.count(np.searchsorted(offsets, starts, "right") - 1))
+    counts = [block.count(distinct), *(block.count(texts[x]) for x in (~quoted & (edits == 0), ~quoted & (edits == 1), ~quoted & (edits == 2), quoted, near))]
+    rate = 1000 * block.count(texts) / np.maximum(1, n_words)
     return [np.log1p(x) for x in (*counts, rate)]
 
 
-def learn_lexicon(labelled: DataFrame, text: str, toxic: str, most: int = 500) -> list[str]:
+def learn_lexicon(labelled: DataFrame, text: str, toxic: str, most: int = 5_000) -> list[str]:
     """Words (lower case) typical of toxic texts: at most ``most``, the most frequent first.
 
     At least 3 in 4 texts with the word must be toxic, and at least 3 texts and 1 in 200 toxic ones.

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.wordarrays import without
+
 CHUNK_CHARS = 65_536
 _END = "\r\n\r\n"
 _VERSION = "WARC/1.0\r\n"
@@ -28,18 +30,21 @@ def with_revisits(pages: DataFrame, key: str, payload: str, min_bytes: int = 100
 
     Of rows with equal payloads of at least ``min_bytes``, that with the smallest key is a ``response``
     and the others are ``revisit`` records that refer to it. Smaller payloads are always responses. A
-    null payload counts as empty. Keys must be unique and not null. Only digests are shuffled to find
-    the repeats, and each task first reduces its own.
+    null payload counts as empty. Keys must not be null; a repeated row is a record of its own, of the same type as its
+    like. Columns named like the new ones are replaced. Only digests are shuffled to find the repeats, and each task
+    first reduces its own.
     """
+    pages = without(pages, [c for c in ("payload_bytes", "payload_digest", "record_type", "refers_to") if c not in (key, payload)])
     body = F.encode(F.coalesce(payload, F.lit("")), "UTF-8")
     digests = pages.select(key, F.length(body).cast("long").alias("payload_bytes"), F.sha2(body, 256).alias("payload_digest"))
     firsts = digests.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest").agg(
         F.min(key).alias("_first"), F.count("*").alias("_n")).where("_n > 1").select("payload_digest", "_first")
-    repeats = digests.join(firsts, "payload_digest").where(F.col(key) != F.col("_first")).select(F.col(key).alias("_key"), "_first")
+    repeats = digests.join(firsts, "payload_digest").where(F.col(key) != F.col("_first")).select(
+        F.col(key).alias("_key"), F.col("payload_digest").alias("_digest"), "_first").distinct()
     return pages.withColumn("payload_bytes", F.length(body).cast("long")).withColumn("payload_digest", F.sha2(body, 256)).join(
-        repeats, F.col(key) == F.col("_key"), "left").withColumn(
+        repeats, (F.col(key) == F.col("_key")) & (F.col("payload_digest") == F.col("_digest")), "left").withColumn(
         "record_type", F.when(F.col("_key").isNull(), "response").otherwise("revisit")).withColumnRenamed(
-        "_first", "refers_to").drop("_key")
+        "_first", "refers_to").drop("_key", "_digest")
 
 
 def write_archives(records: DataFrame, path: str, key: str, url: str, payload: str, date: datetime | None = None) -> None:
@@ -52,10 +57,12 @@ def write_archives(records: DataFrame, path: str, key: str, url: str, payload: s
     rows = records.select(
         F.col(key).cast("string").alias("id"), F.translate(F.col(url), "\r\n ", "+++").alias("url"),
         "record_type", "payload_bytes", "payload_digest", "refers_to",
-        F.posexplode(F.when(F.col("record_type") == "revisit", F.array(F.lit(""))).otherwise(F.expr(chunks))).alias("chunk", "body"))
+        F.when(F.col("record_type") == "revisit", F.array(F.lit(""))).otherwise(F.expr(chunks)).alias("chunks"))
+    rows = rows.select(*rows.columns[:-1], F.size("chunks").alias("n_chunks"), F.posexplode("chunks").alias("chunk", "body"))
     first = F.col("chunk") == 0
-    http = F.when(first, F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
-                                  F.col("payload_bytes"), F.lit(_END))).otherwise("")
+    last = ~first & (F.col("chunk") == F.col("n_chunks") - 1)
+    http_head = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("payload_bytes"), F.lit(_END))
+    http = F.when(first, http_head).otherwise("")
     block = F.concat(http, F.col("body"))
 
     def field(name: str, *value) -> F.Column:
@@ -70,6 +77,7 @@ def write_archives(records: DataFrame, path: str, key: str, url: str, payload: s
         F.when(first, field("WARC-Record-ID", record_id("id"))).otherwise(field("WARC-Record-ID", record_id("id", F.lit("/"), F.col("chunk")))),
         field("WARC-Date", F.lit(date)), field("WARC-Target-URI", F.col("url")),
         F.when(~first, field("WARC-Segment-Origin-ID", record_id("id"))), field("WARC-Segment-Number", F.col("chunk") + 1),
+        F.when(last, field("WARC-Segment-Total-Length", F.octet_length(http_head) + F.col("payload_bytes"))),
         F.when(first, field("WARC-Payload-Digest", F.lit("sha256:"), F.col("payload_digest"))),
         F.when(F.col("refers_to").isNotNull(), F.concat(field("WARC-Refers-To", record_id("refers_to")), field("WARC-Profile", F.lit(_REVISIT)))),
         F.when(first, field("Content-Type", F.lit("application/http; msgtype=response"))),

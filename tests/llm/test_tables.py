@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -106,6 +107,22 @@ def test_archives_return_what_was_written(spark, out_dir):
     assert {i: int(r.refers_to) for i, r in got.items() if r.record_type == "revisit"} == {1: 0, 9: 8}
 
 
+def test_archive_segments_and_repeated_rows(spark, out_dir):
+    """The last segment of a long payload states the length of all; rows may repeat, and columns may clash."""
+    long_one = "é" * 150_000
+    pages = spark.createDataFrame([(1, "u", long_one, "x"), (2, "u", "y" * 100, "x"), (3, "u", "y" * 100, "x"), (3, "u", "y" * 100, "x"), (3, "u", "other", "x")],
+                                  "page_id long, url string, html string, refers_to string")
+    records = warc.with_revisits(pages, "page_id", "html")
+    assert sorted((r.page_id, r.record_type, r.refers_to) for r in records.drop("html").collect()) == [
+        (1, "response", None), (2, "response", None), (3, "response", None), (3, "revisit", 2), (3, "revisit", 2)]
+    warc.write_archives(records.where("page_id = 1"), out_dir + "/w", "page_id", "url", "html")
+    raw = "".join(r[0] for r in spark.read.text(out_dir + "/w", wholetext=True).collect()).encode()
+    blocks = re.findall(rb"Content-Length: (\d+)\r\n\r\n(?!\xc3)|Content-Length: (\d+)\r\n\r\n(?=\xc3)", raw)
+    header = raw[raw.index(b"HTTP/1.1"):raw.index("é".encode())]
+    assert len(blocks) >= 3 and re.findall(rb"WARC-Segment-Total-Length: (\d+)", raw) == [str(len(header) + 300_000).encode()]
+    assert raw.rindex(b"WARC-Segment-Total-Length") > raw.rindex(b"WARC-Segment-Number")
+
+
 def test_urls(spark):
     labelled = spark.createDataFrame(
         [(f"https://{host}{k}.example.com/{k}", int(host == "casino")) for host in ("casino", "library") for k in range(10)] + [(None, None)],

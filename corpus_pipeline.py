@@ -3,15 +3,17 @@
 Each stage takes the documents that the one before it kept. All but the last return rows of the same
 columns. ``run`` writes each stage's result as Parquet below the checkpoint folder and reads it again,
 so a lost executor costs at most the work of one stage.
+
+Null, empty and very short texts fail the quality rules and go there. Of rows repeated with the same doc_id, all
+pass or none; packing places each of them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, importance, jaccard_join, packing, quality_rules
-from orderlens.llm.queries import BYTE_CONTEXT, good_examples, table
+from orderlens.llm import decontamination, importance, jaccard_join, quality_rules
+from orderlens.llm.queries import good_examples, pack_by_tokens, table
 from orderlens.session import ensure_checkpoint_dir, work_path
 
 
@@ -39,8 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the segments of the remaining documents in training batches."""
-    lengths = docs.select("doc_id", F.octet_length("text").alias("n_tokens"))
-    return packing.pack(lengths, "doc_id", "n_tokens", context=BYTE_CONTEXT)
+    return pack_by_tokens(spark, docs)
 
 
 STAGES = [

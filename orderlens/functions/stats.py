@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,121 +32,69 @@ def wilson_bounds(successes: Column, total: Column, z: float = Z_95) -> tuple[Co
 
 # ---------------------------------------------------------------- scalar distribution functions
 
-def _gamma_series(a: float, x: float) -> float:
-    """Regularised lower incomplete gamma P(a, x) by its power series (x < a + 1)."""
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(10000):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * 1e-16:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_cont_fraction(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x) by Lentz's continued fraction (x >= a + 1)."""
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
 def chi2_sf(x: float, dof: float) -> float:
-    """Upper tail P(X > x) of the chi-square distribution with ``dof`` degrees of freedom."""
-    if x is None or dof is None or math.isnan(x) or dof <= 0:
+    """Upper tail P(X > x) of the chi-square distribution with a whole number of degrees of freedom.
+
+    With whole degrees of freedom the tail is a finite sum of positive terms (x/2)^s e^(-x/2) / Gamma(s+1):
+    s = 0, 1, 2, ... for even ones; s = 1/2, 3/2, ... and the tail for one degree for odd ones.
+    """
+    if x is None or dof is None or math.isnan(x) or math.isnan(dof) or dof <= 0:
         return float("nan")
+    if dof != int(dof):
+        raise ValueError(f"degrees of freedom must be a whole number, not {dof}")
     if x <= 0:
         return 1.0
-    a, h = dof / 2.0, x / 2.0
-    if h < a + 1.0:
-        return max(0.0, 1.0 - _gamma_series(a, h))
-    return _gamma_cont_fraction(a, h)
-
-
-def _beta_cont_fraction(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
+    half, odd = x / 2.0, int(dof) % 2
+    powers = np.arange(int(dof) // 2) + odd / 2.0
+    terms = [math.exp(s * math.log(half) - half - math.lgamma(s + 1.0)) for s in powers]
+    return min(1.0, math.fsum(terms) + (math.erfc(math.sqrt(half)) if odd else 0.0))
 
 
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_cont_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_cont_fraction(b, a, 1.0 - x) / b
+# Nodes and weights on [0, 1] of a Gauss-Legendre rule repeated on 40 equal parts.
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(16)
+_NODES = ((np.arange(40)[:, None] + (_NODES + 1.0) / 2.0) / 40.0).ravel()
+_WEIGHTS = np.tile(_WEIGHTS / 80.0, 40)
+
+
+def _t_tail(t: float, dof: float) -> float:
+    """Integral of the unscaled density (1 + x^2/dof)^(-(dof+1)/2) from t >= 0 to infinity, over sqrt(dof).
+
+    With x = sqrt(dof) sinh(y) the integrand is cosh(y)^-dof, which falls at least like e^(-dof y) once y is
+    large. Integration ends where it is below e^-45 of its first value.
+    """
+    start = math.asinh(t / math.sqrt(dof))
+    if dof < 1.0:
+        end = start + 45.0 / dof + math.log(2.0)
+    else:
+        end = math.asinh(math.sqrt(math.expm1(90.0 / dof) + math.exp(90.0 / dof) * t * t / dof))
+    y = start + (end - start) * _NODES
+    log_cosh = np.where(y < 1.0, np.log1p(2.0 * np.sinh(np.minimum(y, 1.0) / 2.0) ** 2), y + np.log1p(np.exp(-2.0 * y)) - math.log(2.0))
+    return (end - start) * float(_WEIGHTS @ np.exp(-dof * log_cosh))
 
 
 def t_two_sided_p(t: float, dof: float) -> float:
-    """Two-sided p-value of Student's t with (possibly fractional) ``dof``."""
+    """Two-sided p-value of Student's t with (possibly fractional) ``dof``: the share of the density beyond -t and t."""
     if t is None or dof is None or math.isnan(t) or math.isnan(dof) or dof <= 0:
         return float("nan")
     if math.isinf(t):
         return 0.0
-    return betainc(dof / 2.0, 0.5, dof / (dof + t * t))
+    return _t_tail(abs(t), dof) / _t_tail(0.0, dof)
 
 
 def t_quantile(prob: float, dof: float) -> float:
-    """Quantile of Student's t (prob in (0.5, 1)) by bisection on the two-sided p-value."""
+    """Quantile of Student's t for prob in (0.5, 1), by Newton steps on the tail.
+
+    The tail falls and is convex for t > 0, so steps from 0 approach the quantile from below and never pass it.
+    """
     if dof is None or math.isnan(dof) or dof <= 0:
         return float("nan")
-    target = 2.0 * (1.0 - prob)
-    lo, hi = 0.0, 1.0
-    while t_two_sided_p(hi, dof) > target:
-        hi *= 2.0
-        if hi > 1e12:
-            return float("inf")
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_two_sided_p(mid, dof) > target:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo <= 1e-15 * max(1.0, hi):
+    whole = _t_tail(0.0, dof)
+    wanted = 2.0 * (1.0 - prob) * whole
+    t = 0.0
+    for _ in range(500):
+        density = math.exp(-(dof + 1.0) / 2.0 * math.log1p(t * t / dof)) / math.sqrt(dof)
+        step = (_t_tail(t, dof) - wanted) / density
+        t += step
+        if step <= 1e-14 * t:
             break
-    return 0.5 * (lo + hi)
+    return t

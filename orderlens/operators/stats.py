@@ -39,8 +39,7 @@ class DimensionConfig:
     unknown: str = UNKNOWN
     credit_card: str = CREDIT_CARD
     platform_excluded_substring: str = "admin"
-    platform_relabel: dict = field(default_factory=lambda: {
-        "mobile_site": "Mobil site", "Masaüstü Site": "Masaüstü site"})
+    platform_relabel: dict = field(default_factory=lambda: {"mobile_site": "Mobil site"})
     campaign_labels: tuple = ("Kampanyalı", "Kampanyasız")
 
 
@@ -124,124 +123,33 @@ def dimension_groups(orders: DataFrame, cfg: DimensionConfig = DEFAULT_DIMENSION
 
 # ---------------------------------------------------------------- exact median at scale
 
-def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 100_000,
-                 max_slice: int = 65_536, bins: int = 64, max_passes: int = 16) -> DataFrame:
+def exact_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Exact (interpolated) median of ``value`` per ``keys`` without holding a group in one task.
 
-    Pass 1 sketches each group (``percentile_approx``, rank error <= 1/accuracy) to get a
-    bracket [lo, hi] that provably contains the two middle ranks. When a group is so large that
-    even the values strictly inside its bracket could exceed ``max_slice``, refinement passes
-    follow: a sketch of the inside values gives ``bins - 1`` quantile cut points, the inside values
-    are counted per cut-point bucket (one small aggregate per group and bucket), and the bracket
-    shrinks to the buckets holding the middle ranks. Each pass divides the inside count by about
-    ``bins`` whatever the value distribution, until every group has at most ``max_slice``.
-    The final pass counts values below lo and ties at lo and hi, and collects only the
-    (bounded) inside values, from which the middle ranks are read.
-
-    The bracket table has one row per group; it is checkpointed after each pass so later passes
-    reuse it instead of recomputing the sketch. Without refinement the data is scanned twice
-    (sketch, slice).
+    Equal values are counted first, in part before the shuffle. The counts are then ordered by keys and value
+    over all partitions and stored, so a large group lies in many of them. Each group's total per partition
+    tells which one or two partitions hold its middle ranks; only these are read again.
+    Null values don't count, and groups without values have no row.
     """
-    eps = 2.0 / accuracy
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    bounds = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps))),
-                            accuracy).alias("_q"),
-    ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    bounds = _checkpointed(bounds)
-    # Inside count <= n * (2 * eps + 2 / accuracy); only bigger groups can need refinement.
-    size_limit = max_slice / (2 * eps + 2.0 / accuracy)
-    if not bounds.where(F.col("_n") > size_limit).isEmpty():
-        bounds = _refine_brackets(vals, bounds, keys, max_slice, bins, max_passes, accuracy)
-    return _median_from_brackets(vals, bounds, keys, value)
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a small per-group table in the shared checkpoint folder (cuts lineage)."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count("*").alias("_n"))
+    ordered = counts.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
 
+    group = Window.partitionBy(*keys)
+    before = Window.unboundedPreceding, -1
+    total = F.sum("_in_part").over(group)
+    parts = ordered.groupBy(*keys, "_part").agg(F.sum("_n").alias("_in_part")).select(
+        *keys, "_part", "_in_part", F.coalesce(F.sum("_in_part").over(group.orderBy("_part").rowsBetween(*before)), F.lit(0)).alias("_first"),
+        F.floor((total - 1) / 2).alias("_low"), F.ceil((total - 1) / 2).alias("_high"),
+    ).where("_first <= _high and _first + _in_part > _low")
 
-def _middle_ranks() -> tuple[Column, Column]:
-    return F.floor((F.col("_n") - 1) / 2), F.ceil((F.col("_n") - 1) / 2)
+    same_part = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(*before)
+    ranked = ordered.join(parts, [*keys, "_part"]).withColumn("_first", F.col("_first") + F.coalesce(F.sum("_n").over(same_part), F.lit(0)))
 
+    def at(rank: str) -> Column:
+        return F.max(F.when(F.expr(f"{rank} >= _first and {rank} < _first + _n"), F.col("_v")))
 
-def _bracket_counts(vals: DataFrame, bounds: DataFrame, keys: list[str], cut_fractions: list[float],
-                    accuracy: int) -> DataFrame:
-    """Per group: values below lo, ties at lo, values strictly inside, and quantile cut points of
-    the inside values (a sketch, bounded memory per group)."""
-    inside = (F.col("_v") > F.col("_lo")) & (F.col("_v") < F.col("_hi"))
-    return vals.join(bounds, keys).groupBy(*keys, "_n", "_lo", "_hi").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("_v") == F.col("_lo")).alias("_at_lo"),
-        F.count_if(inside).alias("_inside"),
-        F.percentile_approx(F.when(inside, F.col("_v")), F.array(*[F.lit(f) for f in cut_fractions]),
-                            accuracy).alias("_cuts"),
-    )
-
-
-def _refine_brackets(vals: DataFrame, bounds: DataFrame, keys: list[str], max_slice: int,
-                     bins: int, max_passes: int, accuracy: int) -> DataFrame:
-    cut_fractions = [i / bins for i in range(1, bins)]
-    for _ in range(max_passes):
-        counts = _checkpointed(_bracket_counts(vals, bounds, keys, cut_fractions, accuracy))
-        wide = counts.where(F.col("_inside") > max_slice)
-        if wide.isEmpty():
-            break
-        # Bucket of an inside value = number of cut points below it: monotone in the value, so a
-        # run of buckets is a value range, and each bucket holds about 1/bins of the inside values.
-        bucket = F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
-        hist = (
-            vals.join(wide.select(*keys, "_lo", "_hi", "_cuts"), keys)
-            .where((F.col("_v") > F.col("_lo")) & (F.col("_v") < F.col("_hi")))
-            .groupBy(*keys, bucket.alias("_b"))
-            .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
-        )
-        # At most ``bins`` rows per group: the running count per group is a small window.
-        run = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-        hist = hist.withColumn("_before", F.coalesce(F.sum("_c").over(run), F.lit(0)))
-        k1, k2 = _middle_ranks()
-        located = hist.join(wide.select(*keys, "_n", "_lo", "_hi", "_below", "_at_lo"), keys).select(
-            *keys, "_n", "_lo", "_hi", "_bmin", "_bmax",
-            (k1 - F.col("_below") - F.col("_at_lo") - F.col("_before")).alias("_r1"),
-            (k2 - F.col("_below") - F.col("_at_lo") - F.col("_before")).alias("_r2"), "_c")
-        # A middle rank below every inside value keeps lo; above every inside value keeps hi.
-        refined = located.groupBy(*keys, "_n", "_lo", "_hi").agg(
-            F.min(F.when((F.col("_r1") >= 0) & (F.col("_r1") < F.col("_c")), F.col("_bmin"))).alias("_new_lo"),
-            F.max(F.when((F.col("_r2") >= 0) & (F.col("_r2") < F.col("_c")), F.col("_bmax"))).alias("_new_hi"),
-            F.min(F.col("_r1")).alias("_r1_first"), F.max(F.col("_r2") - F.col("_c")).alias("_r2_last"),
-        ).select(
-            *keys, "_n",
-            F.when(F.col("_new_lo").isNotNull(), F.col("_new_lo"))
-            .when(F.col("_r1_first") < 0, F.col("_lo")).otherwise(F.col("_hi")).alias("_lo"),
-            F.when(F.col("_new_hi").isNotNull(), F.col("_new_hi"))
-            .when(F.col("_r2_last") >= 0, F.col("_hi")).otherwise(F.col("_lo")).alias("_hi"),
-        )
-        narrow = counts.join(wide.select(*keys), keys, "left_anti").select(*keys, "_n", "_lo", "_hi")
-        bounds = _checkpointed(narrow.unionByName(refined))
-    return bounds
-
-
-def _median_from_brackets(vals: DataFrame, bounds: DataFrame, keys: list[str], value: str) -> DataFrame:
-    inner = F.when((F.col("_v") > F.col("_lo")) & (F.col("_v") < F.col("_hi")), F.col("_v"))
-    slices = vals.join(bounds, keys).groupBy(*keys, "_n", "_lo", "_hi").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("_v") == F.col("_lo")).alias("_at_lo"),
-        F.count_if((F.col("_v") == F.col("_hi")) & (F.col("_hi") > F.col("_lo"))).alias("_at_hi"),
-        F.array_sort(F.collect_list(inner)).alias("_inner"),
-    )
-
-    def at_rank(r: Column) -> Column:
-        rel = r - F.col("_below")
-        inner_n = F.size("_inner")
-        return (F.when(rel < F.col("_at_lo"), F.col("_lo"))
-                .when(rel < F.col("_at_lo") + inner_n,
-                      F.element_at("_inner", (rel - F.col("_at_lo") + 1).cast("int")))
-                .otherwise(F.col("_hi")))
-
-    k1, k2 = _middle_ranks()
-    return slices.select(*keys, ((at_rank(k1) + at_rank(k2)) / 2.0).alias(f"median_{value}"))
+    return ranked.groupBy(*keys).agg(((at("_low") + at("_high")) / 2.0).alias(f"median_{value}"))
 
 
 # ---------------------------------------------------------------- group rates

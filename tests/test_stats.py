@@ -35,6 +35,22 @@ def test_distribution_functions():
     assert t_quantile(0.975, 3) < t_quantile(0.975, 2.5)
 
 
+def test_distribution_functions_match_closed_forms():
+    for x in (0.01, 1.0, 7.5, 60.0, 1500.0):
+        root = math.sqrt(x / 2)
+        assert chi2_sf(x, 1) == pytest.approx(math.erfc(root), rel=1e-13)
+        assert chi2_sf(x, 2) == pytest.approx(math.exp(-x / 2), rel=1e-12)
+        assert chi2_sf(x, 3) == pytest.approx(math.erfc(root) + math.sqrt(2 * x / math.pi) * math.exp(-x / 2), rel=1e-12)
+    for t in (0.0, 0.3, 2.0, 40.0, 1e6):
+        assert t_two_sided_p(t, 1) == pytest.approx(2 / math.pi * math.atan2(1, t), rel=1e-12)
+        # 1 - t / sqrt(t^2 + 2), written without the difference of two near numbers
+        assert t_two_sided_p(-t, 2) == pytest.approx(2 / (t * t + 2 + t * math.sqrt(t * t + 2)), rel=1e-12)
+    assert t_quantile(0.975, 1) == pytest.approx(math.tan(0.475 * math.pi), rel=1e-12)
+    assert math.isnan(t_two_sided_p(float("nan"), 3)) and math.isnan(chi2_sf(1.0, 0)) and t_two_sided_p(float("inf"), 3) == 0.0
+    with pytest.raises(ValueError):
+        chi2_sf(1.0, 2.5)
+
+
 def test_benjamini_hochberg(spark):
     rows = [("a", 0.01), ("b", 0.04), ("c", 0.03), ("d", 0.2), ("e", None), ("f", float("nan"))]
     df = spark.createDataFrame(rows, "k string, p_value double")
@@ -71,7 +87,7 @@ def test_exact_median_matches_brute_force(spark):
             rows.append((g, v))
     rows.append(("even", None))
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median_v for r in st.exact_median(df, ["g"], "v", accuracy=100).collect()}
+    got = {r.g: r.median_v for r in st.exact_median(df, ["g"], "v").collect()}
     want = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
     assert got == pytest.approx(want)
 
@@ -145,8 +161,8 @@ def test_dense_index_is_one_to_n(spark):
     assert [(r.x, r.id) for r in ordered] == sorted((r.x, r.id) for r in got)
 
 
-def test_exact_median_refines_large_groups(spark):
-    # A tiny max_slice forces refinement passes on every group, including ties and spread values.
+def test_exact_median_of_groups_over_many_partitions(spark):
+    # Groups with ties and with values of very different size.
     rnd = random.Random(11)
     rows = []
     for g, n in (("big", 5000), ("ties", 3000), ("spread", 2001), ("small", 3)):
@@ -159,6 +175,6 @@ def test_exact_median_refines_large_groups(spark):
                 v = round(rnd.gauss(100, 30), 3)
             rows.append((g, v))
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median_v for r in st.exact_median(df, ["g"], "v", accuracy=100, max_slice=8, bins=16).collect()}
+    got = {r.g: r.median_v for r in st.exact_median(df, ["g"], "v").collect()}
     want = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
     assert got == pytest.approx(want, rel=1e-12)

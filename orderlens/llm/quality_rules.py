@@ -2,8 +2,8 @@
 
 Every text gets simple counts (:func:`text_statistics`). Rates derived from them are summarised per
 language and source in mergeable quantile sketches (KLL), and a text is rejected when a rate lies
-far outside the middle half of its own group. Small groups borrow the merged sketch of their
-language, small languages that of all texts.
+far outside the middle half of its own group. The fewer texts a group has, the more its quartiles lean on
+those of its language, and these on those of all texts.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.wordarrays import SPACES, TextBlock, in_text, ngrams, running_total, with_text_columns, without
+from orderlens.session import work_path
 
 STATISTICS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
               "n_marks long, n_capitals long")
@@ -80,13 +81,13 @@ def base_failure() -> Column:
     return F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
 
 
-def group_limits(stats: DataFrame, language: str, source: str, reach: float = 3.0, min_texts: int = 200) -> DataFrame:
+def group_limits(stats: DataFrame, language: str, source: str, reach: float = 3.0, borrowed: int = 50) -> DataFrame:
     """Lowest and highest accepted rate for each (language, source), one row a group.
 
     A limit lies ``reach`` times the distance between the quartiles beyond the nearer quartile, and
-    at least the rate's own least distance. The quartiles come from the group's sketch; groups under
-    ``min_texts`` texts use their language's, languages under it that of all texts. Only texts that
-    pass :func:`base_failure` count.
+    at least the rate's own least distance. A quartile is the mean of the group's own, weighted by its
+    number of texts, and its language's, which weighs as much as ``borrowed`` texts; a language leans on
+    all texts in the same way. Only texts that pass :func:`base_failure` count.
     """
     rates = stats.where(~base_failure()).select(
         F.col(language).alias("_language"), F.col(source).alias("_source"),
@@ -103,10 +104,15 @@ def group_limits(stats: DataFrame, language: str, source: str, reach: float = 3.
     joined = groups.join(by_language, groups["_language"].eqNullSafe(by_language["_language_l"]), "left").join(
         F.broadcast(overall))
 
+    def quartile(name: str, q: float) -> str:
+        found = f"kll_sketch_get_quantile_double({name}_a, {q}D)"
+        for label in ("_l", ""):
+            found = f"((_n{label} * kll_sketch_get_quantile_double({name}{label}, {q}D) + {borrowed} * {found}) / (_n{label} + {borrowed}))"
+        return found
+
     limits = []
     for name, (_, side, least) in RATES.items():
-        sketch = f"case when _n >= {min_texts} then {name} when _n_l >= {min_texts} then {name}_l else {name}_a end"
-        low, high = (f"kll_sketch_get_quantile_double({sketch}, {q}D)" for q in (0.25, 0.75))
+        low, high = quartile(name, 0.25), quartile(name, 0.75)
         margin = f"greatest({reach} * ({high} - {low}), {least})"
         limits += [F.expr(f"{low} - {margin}" if side == "both" else "double('-Infinity')").alias(f"{name}_min"),
                    F.expr(f"{high} + {margin}").alias(f"{name}_max")]
@@ -130,8 +136,14 @@ def judge(stats: DataFrame, bounds: DataFrame, language: str = "lang", source: s
 
 
 def keep_good(df: DataFrame, text: str, language: str = "lang", source: str = "source") -> DataFrame:
-    """The rows of df that pass all rules, with its columns unchanged."""
-    bounds = group_limits(text_statistics(df, text, [language, source]), language, source)
+    """The rows of df that pass all rules, with its columns unchanged.
+
+    Null, empty and short texts fail; repeated rows all pass or all fail. The limits are stored below the
+    checkpoint folder first. Spark then knows their size, and needn't shuffle the texts if they are few.
+    """
+    path = work_path(df.sparkSession, "quality_limits")
+    group_limits(text_statistics(df, text, [language, source]), language, source).write.parquet(path)
+    bounds = df.sparkSession.read.parquet(path)
     renamed = df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("_row"), F.col(text).alias("_text"),
                         F.col(language).alias("_lang"), F.col(source).alias("_from"))
     return judge(text_statistics(renamed, "_text", ["_row", "_lang", "_from"]), bounds, "_lang", "_from").where("kept").select("_row.*")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.wordarrays import without
+from orderlens.session import work_path
 
 CHUNK_CHARS = 65_536
 _END = "\r\n\r\n"
@@ -32,15 +33,18 @@ def with_revisits(pages: DataFrame, key: str, payload: str, min_bytes: int = 100
     and the others are ``revisit`` records that refer to it. Smaller payloads are always responses. A
     null payload counts as empty. Keys must not be null; a repeated row is a record of its own, of the same type as its
     like. Columns named like the new ones are replaced. Only digests are shuffled to find the repeats, and each task
-    first reduces its own.
+    first reduces its own. The repeats are stored below the checkpoint folder: Spark then knows their size, and
+    shuffles the payloads only if there are too many to broadcast.
     """
     pages = without(pages, [c for c in ("payload_bytes", "payload_digest", "record_type", "refers_to") if c not in (key, payload)])
-    body = F.encode(F.coalesce(payload, F.lit("")), "UTF-8")
+    body = F.coalesce(payload, F.lit("")).cast("binary")
     digests = pages.select(key, F.length(body).cast("long").alias("payload_bytes"), F.sha2(body, 256).alias("payload_digest"))
     firsts = digests.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest").agg(
         F.min(key).alias("_first"), F.count("*").alias("_n")).where("_n > 1").select("payload_digest", "_first")
-    repeats = digests.join(firsts, "payload_digest").where(F.col(key) != F.col("_first")).select(
-        F.col(key).alias("_key"), F.col("payload_digest").alias("_digest"), "_first").distinct()
+    path = work_path(pages.sparkSession, "repeated_payloads")
+    digests.join(firsts, "payload_digest").where(F.col(key) != F.col("_first")).select(
+        F.col(key).alias("_key"), F.col("payload_digest").alias("_digest"), "_first").distinct().write.parquet(path)
+    repeats = pages.sparkSession.read.parquet(path)
     return pages.withColumn("payload_bytes", F.length(body).cast("long")).withColumn("payload_digest", F.sha2(body, 256)).join(
         repeats, (F.col(key) == F.col("_key")) & (F.col("payload_digest") == F.col("_digest")), "left").withColumn(
         "record_type", F.when(F.col("_key").isNull(), "response").otherwise("revisit")).withColumnRenamed(
@@ -51,7 +55,8 @@ def write_archives(records: DataFrame, path: str, key: str, url: str, payload: s
     """Write the rows of :func:`with_revisits` as gzip-compressed WARC files below ``path``."""
     date = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     # A payload that holds a whole record boundary is also cut there, so that a reader can split at boundaries.
-    pieces = f"split(coalesce({payload}, ''), '(?<=\\\\r)(?=\\\\n\\\\r\\\\nWARC/1[.]0\\\\r\\\\n)')"
+    pieces = f"""if(contains({payload}, '\\r\\n\\r\\nWARC/1.0\\r\\n'),
+        split({payload}, '(?<=\\\\r)(?=\\\\n\\\\r\\\\nWARC/1[.]0\\\\r\\\\n)'), array(coalesce({payload}, '')))"""
     chunks = f"""flatten(transform({pieces}, p -> transform(sequence(0, greatest(0, length(p) - 1) div {CHUNK_CHARS}),
         i -> substring(p, i * {CHUNK_CHARS} + 1, {CHUNK_CHARS}))))"""
     rows = records.select(
@@ -99,7 +104,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
         found = F.regexp_extract(header, f"(?:^|\n){name}: {value}", 1)
         return F.when(found != "", found)
 
-    content = F.substring(F.encode(F.col("parts")[1], "UTF-8"), F.lit(1), field("Content-Length").cast("int"))
+    content = F.substring(F.col("parts")[1].cast("binary"), F.lit(1), field("Content-Length").cast("int"))
     number = field("WARC-Segment-Number").cast("int")
     http_size = F.when(number == 1, F.instr(F.col("parts")[1], _END) + 3).otherwise(0)
     http = F.when(number == 1, F.substring_index(F.col("parts")[1], _END, 1))

@@ -15,6 +15,8 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
@@ -23,7 +25,6 @@ from pyspark.ml.feature import (
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 from orderlens.functions.text import fold_text
@@ -173,22 +174,25 @@ def _documents(queue: DataFrame, text_col: str) -> DataFrame:
 
 def word_terms(text: Column) -> Column:
     """Tokens (runs of 2+ word characters) followed by adjacent token pairs."""
-    tokens = F.regexp_extract_all(text, F.lit(r"(?U)\w\w+"), 0)
-    pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(tokens) - 1, F.lit(0))),
-                        lambda i: F.concat_ws(" ", F.element_at(tokens, i), F.element_at(tokens, i + 1)))
-    pairs = F.when(F.size(tokens) > 1, pairs).otherwise(F.array().cast("array<string>"))
-    return F.concat(tokens, pairs)
+    def with_pairs(tokens: Column) -> Column:
+        pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(tokens) - 1, F.lit(0))),
+                            lambda i: F.concat_ws(" ", F.element_at(tokens, i), F.element_at(tokens, i + 1)))
+        return F.flatten(F.array(tokens, F.when(F.size(tokens) > 1, pairs).otherwise(F.array().cast("array<string>"))))
+
+    # transform over a one-element array names the tokens, so that they are found once and not for every pair.
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(r"(?U)\w\w+"), 0)), with_pairs)[0]
 
 
 def char_terms(text: Column, lo: int = 3, hi: int = 5) -> Column:
     """Every substring of lo..hi characters of the whitespace-squeezed text (spaces included)."""
-    s = F.regexp_replace(text, r"(?U)\s+", " ")
-    def grams_of(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.length(s) - n + 1)
-        return (F.when(F.length(s) >= n, F.transform(starts, lambda i: F.substring(s, i, F.lit(n))))
-                .otherwise(F.array().cast("array<string>")))
+    def grams_of(letters: Column, n: int) -> Column:
+        starts = F.slice(letters, 1, F.greatest(F.size(letters) - n + 1, F.lit(0)))
+        return F.transform(starts, lambda _, i: F.concat(*[F.get(letters, i + k) for k in range(n)]))
 
-    return F.concat(*[grams_of(n) for n in range(lo, hi + 1)])
+    # Substrings of a long text would each be searched from its start, so it is split into characters. transform over
+    # a one-element array names them, so that this is done once.
+    letters = F.array(F.split(F.regexp_replace(text, r"(?U)\s+", " "), ""))
+    return F.transform(letters, lambda x: F.flatten(F.array(*[grams_of(x, n) for n in range(lo, hi + 1)])))[0]
 
 
 def word_tfidf(queue: DataFrame, text_col: str = "normalized_reason") -> DataFrame:
@@ -210,32 +214,28 @@ class ClassifierConfig:
     c: float = 1.0
 
 
-def hashed_counts(terms: Column, width: int = HASHED_TERMS) -> Column:
-    """Sparse vector with 1 + ln(count) of the terms in each of ``width`` hash buckets."""
-    def runs(buckets: Column) -> Column:
-        size = F.size(buckets)
-        # Where a run of equal buckets begins, and the end of the last one.
-        return F.filter(F.sequence(F.lit(0), size), lambda i: (i == 0) | (i == size) | (
-            F.get(buckets, i) != F.get(buckets, i - 1)))
+def hash_buckets(terms: Column, width: int = HASHED_TERMS) -> Column:
+    return F.transform(terms, lambda t: F.pmod(F.xxhash64(t), F.lit(width)).cast("int"))
 
-    def vector(buckets: Column, borders: Column) -> Column:
-        begins = F.slice(borders, 1, F.size(borders) - 1)
-        return F.struct(
-            F.lit(0).cast("byte").alias("type"), F.lit(width).alias("size"),
-            F.transform(begins, lambda i: F.get(buckets, i)).alias("indices"),
-            F.transform(begins, lambda i, k: 1 + F.log(F.get(borders, k + 1) - i)).alias("values"))
 
-    # transform over a one-element array names a value, so that it is computed once.
-    buckets = F.array(F.array_sort(F.transform(terms, lambda t: F.pmod(F.xxhash64(t), F.lit(width)).cast("int"))))
-    parts = F.transform(buckets, lambda b: F.transform(F.array(runs(b)), lambda r: vector(b, r))[0])[0]
-    # SQL has no function that makes a sparse vector, but reads one from JSON.
-    return F.from_json(F.to_json(F.struct(parts.alias("v"))), StructType().add("v", VectorUDT()))["v"]
+@F.arrow_udf(VectorUDT())
+def _bucket_weights(buckets: pa.Array, sizes: pa.Array) -> pa.Array:
+    """Sparse vectors with 1 + ln(count) of each text's hash buckets; ``sizes`` are the lengths of the lists."""
+    sizes = sizes.to_numpy(zero_copy_only=False).astype(np.int64)
+    places = np.repeat(np.arange(len(sizes)), sizes) * HASHED_TERMS + buckets.flatten().to_numpy(zero_copy_only=False)
+    places, counts = np.unique(places, return_counts=True)
+    ends = np.searchsorted(places, np.arange(len(sizes) + 1) * HASHED_TERMS).astype(np.int32)
+    indices, values = (pa.ListArray.from_arrays(ends, x) for x in ((places % HASHED_TERMS).astype(np.int32), 1 + np.log(counts)))
+    return pa.StructArray.from_arrays(
+        [np.zeros(len(sizes), np.int8), np.full(len(sizes), HASHED_TERMS, np.int32), indices, values], names=["type", "size", "indices", "values"])
 
 
 def with_hashed_terms(df: DataFrame, text_col: str) -> DataFrame:
     """df with the vectors ``_word_tf`` and ``_char_tf`` that the classifiers read; null text counts as empty."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return df.select("*", hashed_counts(word_terms(text)).alias("_word_tf"), hashed_counts(char_terms(text)).alias("_char_tf"))
+    hashed = df.select("*", hash_buckets(word_terms(text)).alias("_words"), hash_buckets(char_terms(text)).alias("_chars"))
+    # Both arguments read the same column, so Spark keeps it apart: it can't pass lambda functions to Python.
+    return hashed.select(*df.columns, *(_bucket_weights(c, F.size(c)).alias(out) for c, out in (("_words", "_word_tf"), ("_chars", "_char_tf"))))
 
 
 def _smoothed_idf(tf: DataFrame, col: str, out: str) -> ElementwiseProduct:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from collections import Counter
 
 import pytest
@@ -75,6 +76,15 @@ def test_char_grams_span_words(spark):
     assert got[1] == []
 
 
+def test_char_grams_of_a_long_text_take_linear_time(spark):
+    text = "çok küçük 👟 geldi " * 10_000
+    df = spark.createDataFrame([(text,)], "t string")
+    began = time.monotonic()
+    got = df.select(learn.char_terms(F.col("t"))).first()[0]
+    assert time.monotonic() - began < 60
+    assert got == [text[i:i + n] for n in (3, 4, 5) for i in range(len(text) - n + 1)]
+
+
 def test_hashed_terms_weigh_repeats(spark):
     df = spark.createDataFrame([(1, "kargo kargo gec"), (2, "kargo gec"), (3, ""), (4, None)], "id long, t string")
     got = {r.id: r._word_tf for r in learn.with_hashed_terms(df, "t").collect()}

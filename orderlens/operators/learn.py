@@ -156,14 +156,15 @@ def stratified_folds(rows: DataFrame, k: int, seed: int = 42) -> DataFrame:
 
 def _tfidf_long(docs: DataFrame, terms: Column, id_col: str) -> DataFrame:
     """(id, term, weight): (1 + ln tf) * (ln((1+N)/(1+df)) + 1), L2-normalised per document."""
-    exploded = docs.select(id_col, "_doc", F.explode(terms).alias("term"))
+    # Only the texts are moved to bring a document together; its many terms are then counted where they are.
+    exploded = docs.repartition("_doc").select(id_col, "_doc", F.explode(terms).alias("term"))
     tf = exploded.groupBy("_doc", id_col, "term").agg(F.count(F.lit(1)).alias("_tf"))
     df_counts = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     n_docs = docs.select(F.count(F.lit(1))).scalar()
     weighted = tf.join(df_counts, "term").withColumn(
         "_w", (F.lit(1.0) + F.log(F.col("_tf"))) * (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("_df"))) + 1.0))
-    norms = weighted.groupBy("_doc").agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
-    return weighted.join(norms, "_doc").select(id_col, "term", (F.col("_w") / F.col("_norm")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy("_doc")))
+    return weighted.select(id_col, "term", (F.col("_w") / norm).alias("weight"))
 
 
 def _documents(queue: DataFrame, text_col: str) -> DataFrame:

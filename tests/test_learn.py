@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import time
 from collections import Counter
 
@@ -69,6 +70,13 @@ def test_word_tfidf_brute_force(spark):
     assert got == pytest.approx(want)
 
 
+def test_tfidf_counts_terms_without_moving_them(spark):
+    queue = spark.createDataFrame([(1, "kargo gec geldi"), (2, "kargo hasarli")], "review_id long, normalized_reason string")
+    plan = learn.char_tfidf(queue)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(_doc#" in plan
+    assert not re.search(r"Exchange hashpartitioning\(_doc#[^)]*term#", plan)
+
+
 def test_char_grams_span_words(spark):
     df = spark.createDataFrame([("ab  cd",), ("ab",)], "t string")
     got = [r[0] for r in df.select(learn.char_terms(F.col("t"))).collect()]

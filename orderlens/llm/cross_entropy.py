@@ -30,8 +30,6 @@ ADDED_TO_WORDS, ADDED_TO_PAIRS = 0.5, 0.05
 # Items whose occurrences one task counts at once, about.
 ITEMS_AT_ONCE = 4_000_000
 COUNTER_BITS = 20
-# Words that are told apart to estimate the size of the vocabulary, at least (all, if there are fewer).
-SAMPLED_WORDS = 1 << 20
 SCORES = "n_scored long, target_loss double, background_loss double, loss_difference double"
 
 
@@ -106,7 +104,8 @@ class Counts:
 def count_frequent(marked: DataFrame, text: str, most: int) -> Counts:
     """Count the items that make up at least one in ``most`` of all occurrences, and so are at most ``most``.
 
-    Fixed-width counters tell which items can be that frequent; only those are counted one by one.
+    Fixed-width counters tell which pairs can be that frequent; only those are counted one by one. Words all are,
+    which gives the size of the vocabulary.
     """
     shift = np.uint64(64 - COUNTER_BITS)
 
@@ -116,13 +115,11 @@ def count_frequent(marked: DataFrame, text: str, most: int) -> Counts:
     counters = summed_counters(marked.select(text), text, 1 << COUNTER_BITS, add)
     least = max(1, -(-int(counters.sum()) // most))
     likely = counters >= least
-    spared = max(0, (int(counters.sum()) // SAMPLED_WORDS).bit_length())
-    mask = ((1 << spared) - 1) << 1 | 1
 
     def count(part: pa.RecordBatch, block: TextBlock) -> list[np.ndarray]:
         items, texts, words = _items(block)
         target = _targets(part)
-        chosen = likely[(items >> shift).astype(np.int64)] | (items & np.uint64(mask) == 0)
+        chosen = likely[(items >> shift).astype(np.int64)] | (items % np.uint64(2) == 0)
         found, which = np.unique(items[chosen], return_inverse=True)
         n_target = np.bincount(which, target[texts[chosen]], minlength=len(found))
         # Items 0 and 1 stand for all words and all texts that have any.
@@ -132,7 +129,7 @@ def count_frequent(marked: DataFrame, text: str, most: int) -> Counts:
     found = counted(marked.select(text, "_is_target"), text, "n n_target", count).checkpoint()
     sizes = {r.item: [r.n_target, r.n] for r in found.where("item in (0, 1)").collect()}
     items = found.where("item not in (0, 1)")
-    vocabulary = items.where(F.col("item").bitwiseAND(F.lit(mask)) == 0).count() << spared
+    vocabulary = items.where("item % 2 = 0").count()
     return Counts(sizes.get(0, [0, 0]), sizes.get(1, [0, 0]), vocabulary, items.where(F.col("n") >= least).toArrow())
 
 

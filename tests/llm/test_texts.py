@@ -168,6 +168,13 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
+def test_vocabulary_has_every_word_of_a_large_corpus(spark):
+    words = F.transform(F.sequence(F.col("id") * 3000, F.col("id") * 3000 + 2999), lambda i: F.concat(F.lit("w"), i.cast("string")))
+    texts = spark.range(300).select(F.array_join(words, " ").alias("text"), F.lit(False).alias("_is_target"))
+    counts = cross_entropy.count_frequent(texts, "text", 100)
+    assert counts.vocabulary == counts.words[1] == 900_000
+
+
 def test_term_automaton_accepts_one_edit():
     terms = ["dullard", "dullards", "oaf"]
     words = ["dullard", "dulard", "duullard", "dullart", "bullard", "dullrad", "dullards", "dullardsx", "ullard", "xdullard", "oaf", "oaff", "oa", "d", "other"]

@@ -47,6 +47,9 @@ UNDECIDED_TONE = "Belirsiz"
 MAX_FOLDS = 3
 # Width of each block of hashed terms. Saved models depend on it.
 HASHED_TERMS = 1 << 15
+TERM_VECTORS = ("_word_tf", "_char_tf")
+# Shortest and longest run of characters that is a term.
+CHAR_RUNS = (3, 5)
 
 log = logging.getLogger(__name__)
 
@@ -184,7 +187,11 @@ def word_terms(text: Column) -> Column:
     return F.transform(F.array(F.regexp_extract_all(text, F.lit(r"(?U)\w\w+"), 0)), with_pairs)[0]
 
 
-def char_terms(text: Column, lo: int = 3, hi: int = 5) -> Column:
+def squeezed(text: Column) -> Column:
+    return F.regexp_replace(text, r"(?U)\s+", " ")
+
+
+def char_terms(text: Column, lo: int = CHAR_RUNS[0], hi: int = CHAR_RUNS[1]) -> Column:
     """Every substring of lo..hi characters of the whitespace-squeezed text (spaces included)."""
     def grams_of(letters: Column, n: int) -> Column:
         starts = F.slice(letters, 1, F.greatest(F.size(letters) - n + 1, F.lit(0)))
@@ -192,7 +199,7 @@ def char_terms(text: Column, lo: int = 3, hi: int = 5) -> Column:
 
     # Substrings of a long text would each be searched from its start, so it is split into characters. transform over
     # a one-element array names them, so that this is done once.
-    letters = F.array(F.split(F.regexp_replace(text, r"(?U)\s+", " "), ""))
+    letters = F.array(F.split(squeezed(text), ""))
     return F.transform(letters, lambda x: F.flatten(F.array(*[grams_of(x, n) for n in range(lo, hi + 1)])))[0]
 
 
@@ -219,24 +226,81 @@ def hash_buckets(terms: Column, width: int = HASHED_TERMS) -> Column:
     return F.transform(terms, lambda t: F.pmod(F.xxhash64(t), F.lit(width)).cast("int"))
 
 
+def _count_weights(places: np.ndarray, texts: int) -> pa.Array:
+    """Sparse vectors with 1 + ln(count) per text and bucket; a place is text number * HASHED_TERMS + bucket."""
+    places, counts = np.unique(places, return_counts=True)
+    ends = np.searchsorted(places, np.arange(texts + 1) * HASHED_TERMS).astype(np.int32)
+    indices, values = (pa.ListArray.from_arrays(ends, x) for x in ((places % HASHED_TERMS).astype(np.int32), 1 + np.log(counts)))
+    return pa.StructArray.from_arrays(
+        [np.zeros(texts, np.int8), np.full(texts, HASHED_TERMS, np.int32), indices, values], names=["type", "size", "indices", "values"])
+
+
 @F.arrow_udf(VectorUDT())
 def _bucket_weights(buckets: pa.Array, sizes: pa.Array) -> pa.Array:
-    """Sparse vectors with 1 + ln(count) of each text's hash buckets; ``sizes`` are the lengths of the lists."""
+    """Vectors of each text's hash buckets; ``sizes`` are the lengths of the lists."""
     sizes = sizes.to_numpy(zero_copy_only=False).astype(np.int64)
     places = np.repeat(np.arange(len(sizes)), sizes) * HASHED_TERMS + buckets.flatten().to_numpy(zero_copy_only=False)
-    places, counts = np.unique(places, return_counts=True)
-    ends = np.searchsorted(places, np.arange(len(sizes) + 1) * HASHED_TERMS).astype(np.int32)
-    indices, values = (pa.ListArray.from_arrays(ends, x) for x in ((places % HASHED_TERMS).astype(np.int32), 1 + np.log(counts)))
-    return pa.StructArray.from_arrays(
-        [np.zeros(len(sizes), np.int8), np.full(len(sizes), HASHED_TERMS, np.int32), indices, values], names=["type", "size", "indices", "values"])
+    return _count_weights(places, len(sizes))
+
+
+def _piece_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Spark's xxhash64 of the pieces of ``length`` < 32 bytes at ``starts``; ``words`` has the four bytes from each place on."""
+    p1, p2, p3, p4, p5 = (np.uint64(p) for p in (
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+
+    def turned(x: np.ndarray, bits: int) -> np.ndarray:
+        return x << np.uint64(bits) | x >> np.uint64(64 - bits)
 
+    def word(at: int) -> np.ndarray:
+        return words[starts + at].astype(np.uint64)
 
-def with_hashed_terms(df: DataFrame, text_col: str) -> DataFrame:
-    """df with the vectors ``_word_tf`` and ``_char_tf`` that the classifiers read; null text counts as empty."""
+    h = np.full(len(starts), p5 + np.uint64(42 + length))
+    for at in range(0, length - 7, 8):
+        h = turned(h ^ turned((word(at) | word(at + 4) << np.uint64(32)) * p2, 31) * p1, 27) * p1 + p4
+    at = length // 8 * 8
+    if length - at >= 4:
+        h, at = turned(h ^ word(at) * p1, 23) * p2 + p3, at + 4
+    for at in range(at, length):  # what is left, byte by byte
+        h = turned(h ^ (word(at) & np.uint64(255)) * p5, 11) * p1
+    h = (h ^ h >> np.uint64(33)) * p2
+    h = (h ^ h >> np.uint64(29)) * p3
+    return (h ^ h >> np.uint64(32)).view(np.int64)
+
+
+@F.arrow_udf(VectorUDT())
+def _char_weights(texts: pa.Array) -> pa.Array:
+    """Vectors of the buckets that ``hash_buckets(char_terms(text))`` has, without making a string of each term."""
+    texts = texts.cast(pa.large_string())
+    borders = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.zeros(borders[-1] - borders[0] + 8, np.uint8)  # some bytes more, so that four can be read anywhere
+    if len(data) > 8:
+        data[:-8] = np.frombuffer(texts.buffers()[2], np.uint8)[borders[0]:borders[-1]]
+    words = np.lib.stride_tricks.sliding_window_view(data, 4).copy().view("<u4").ravel()
+    is_letter = data[:-8] & 0xC0 != 0x80  # the first byte of a character in UTF-8
+    letters = np.append(np.flatnonzero(is_letter), len(data) - 8)
+    ends = np.append(0, np.cumsum(is_letter))[borders - borders[0]]
+    text = np.repeat(np.arange(len(texts)), np.diff(ends))
+    places = []
+    for n in range(CHAR_RUNS[0], CHAR_RUNS[1] + 1):
+        first = np.flatnonzero(np.arange(n, len(text) + n) <= ends[1:][text])
+        starts, lengths = letters[first], letters[first + n] - letters[first]
+        for length in np.unique(lengths):
+            same = lengths == length
+            places.append(text[first[same]] * HASHED_TERMS + _piece_hashes(words, starts[same], int(length)) % HASHED_TERMS)
+    return _count_weights(np.concatenate([np.zeros(0, np.int64), *places]), len(texts))
+
+
+def with_hashed_terms(df: DataFrame, text_col: str = "normalized_reason") -> DataFrame:
+    """df with the vectors ``_word_tf`` and ``_char_tf`` that the classifiers read; null text counts as empty.
+
+    Vectors that df has already are kept, so that several classifiers can share them.
+    """
+    if set(TERM_VECTORS) <= set(df.columns):
+        return df
     text = F.coalesce(F.col(text_col), F.lit(""))
-    hashed = df.select("*", hash_buckets(word_terms(text)).alias("_words"), hash_buckets(char_terms(text)).alias("_chars"))
+    hashed = df.select("*", hash_buckets(word_terms(text)).alias("_words"), squeezed(text).alias("_squeezed"))
     # Both arguments read the same column, so Spark keeps it apart: it can't pass lambda functions to Python.
-    return hashed.select(*df.columns, *(_bucket_weights(c, F.size(c)).alias(out) for c, out in (("_words", "_word_tf"), ("_chars", "_char_tf"))))
+    return hashed.select(*df.columns, _bucket_weights("_words", F.size("_words")).alias("_word_tf"), _char_weights("_squeezed").alias("_char_tf"))
 
 
 def _smoothed_idf(tf: DataFrame, col: str, out: str) -> ElementwiseProduct:
@@ -248,13 +312,14 @@ def fit_text_classifier(rows: DataFrame, text_col: str = "normalized_reason", la
                         cfg: ClassifierConfig = ClassifierConfig()) -> PipelineModel:
     """Fit IDF weights and a class-balanced logistic regression on ``rows`` (text, label).
 
-    The model reads the columns of :func:`with_hashed_terms`.
+    The model reads the columns of :func:`with_hashed_terms`. If ``rows`` has them already, they are used.
     """
     balance = class_balance(rows.select(F.col(label_col).alias("label")))
-    weighted = rows.select(text_col, label_col).join(
+    shared = [c for c in TERM_VECTORS if c in rows.columns]
+    weighted = rows.select(text_col, label_col, *shared).join(
         F.broadcast(balance.select(F.col("label").alias(label_col), "class_weight")), label_col)
-    # Spread by text; adaptive execution then sizes the partitions by their bytes.
-    data = with_hashed_terms(weighted.repartition(text_col), text_col).cache()
+    # Spread by text; adaptive execution then sizes the partitions by their bytes. Shared vectors stay where they are.
+    data = weighted if shared else with_hashed_terms(weighted.repartition(text_col), text_col).cache()
     n = data.count()
     stages = [
         _smoothed_idf(data, "_word_tf", "_word_tfidf"),
@@ -276,7 +341,8 @@ def fit_text_classifier(rows: DataFrame, text_col: str = "normalized_reason", la
     if lr_model.summary.totalIterations >= cfg.max_iter:
         log.warning("The classifier did not converge in %d iterations", cfg.max_iter)
     features.unpersist()
-    data.unpersist()
+    if not shared:
+        data.unpersist()
     decode = IndexToString(inputCol="_pred_idx", outputCol="prediction", labels=indexer.labels)
     return PipelineModel([*stages, used, lr_model, decode])
 

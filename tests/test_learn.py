@@ -93,6 +93,15 @@ def test_char_grams_of_a_long_text_take_linear_time(spark):
     assert got == [text[i:i + n] for n in (3, 4, 5) for i in range(len(text) - n + 1)]
 
 
+def test_character_vectors_count_the_hashed_terms(spark):
+    texts = ["", "ab", "abc", "kargo  gec\tgeldi kargo", "çok küçük 😀😀😀😀😀 ñandú €€€€", "uzun " * 3000, None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    rows = learn.with_hashed_terms(df, "t").withColumn("buckets", learn.hash_buckets(learn.char_terms(F.coalesce("t", F.lit("")))))
+    for r in rows.collect():
+        want = {b: 1 + math.log(n) for b, n in Counter(r.buckets).items()}
+        assert dict(zip(r._char_tf.indices.tolist(), r._char_tf.values.tolist())) == pytest.approx(want)
+
+
 def test_hashed_terms_weigh_repeats(spark):
     df = spark.createDataFrame([(1, "kargo kargo gec"), (2, "kargo gec"), (3, ""), (4, None)], "id long, t string")
     got = {r.id: r._word_tf for r in learn.with_hashed_terms(df, "t").collect()}

@@ -102,12 +102,17 @@ def classify_lines(lines: DataFrame, category_rules: list[Rule], product_rules:
 
 # ---------------------------------------------------------------- summaries
 
-def share_summary(lines: DataFrame, by: str, out_name: str | None = None) -> DataFrame:
-    """Lines, distinct non-null orders and share of all lines (percent) per value of ``by``."""
+def share_summary(lines: DataFrame, by: str, out_name: str | None = None, skip_null: bool = False) -> DataFrame:
+    """Lines, distinct non-null orders and share of all lines (percent) per value of ``by``.
+
+    With ``skip_null``, lines without a value are neither listed nor part of all lines.
+    """
     agg = lines.groupBy(F.col(by).alias(out_name or by)).agg(
-        F.count(F.lit(1)).alias("return_lines"),
+        F.count(by if skip_null else F.lit(1)).alias("return_lines"),
         F.count_distinct(KEY).alias("unique_orders"),
     )
+    if skip_null:
+        agg = agg.where("return_lines > 0")
     # The summary has one row per category/product type: a global window over it is tiny.
     total = F.sum("return_lines").over(Window.partitionBy())
     return agg.withColumn("share_of_return_lines", F.col("return_lines") * 100.0 / total)

@@ -43,7 +43,8 @@ def largest_first(summary: DataFrame) -> DataFrame:
 
 def tone_summary(scored: DataFrame) -> DataFrame:
     """Per model tone: lines, distinct orders, share among scored lines (unscored excluded)."""
-    return rt.share_summary(scored.where(F.col("model_sentiment").isNotNull()), "model_sentiment", "sentiment")
+    # Lines without a tone are dropped after counting. A filter before it would make Spark score each line several times.
+    return rt.share_summary(scored, "model_sentiment", "sentiment", skip_null=True)
 
 
 def return_text_run(spark: SparkSession, input_dir: str, output_root: str,

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import learn
-from orderlens.plans import reports, training
+from orderlens.plans import reports, returns_run, training
 from orderlens.sources import tables as tb
 
 
@@ -102,6 +102,20 @@ def test_character_vectors_count_the_hashed_terms(spark):
         assert dict(zip(r._char_tf.indices.tolist(), r._char_tf.values.tolist())) == pytest.approx(want)
 
 
+def test_tone_summary_scores_each_line_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def tone(text):
+        calls.add(1)
+        return text or None
+
+    lines = spark.createDataFrame([("1", "a"), ("1", "a"), (None, "a"), ("2", "b"), ("3", "")], "siparis_no string, t string")
+    got = returns_run.tone_summary(lines.withColumn("model_sentiment", tone("t"))).collect()
+    assert sorted(map(tuple, got)) == [("a", 3, 1, 75.0), ("b", 1, 1, 25.0)]
+    assert calls.value == 5
+
+
 def test_hashed_terms_weigh_repeats(spark):
     df = spark.createDataFrame([(1, "kargo kargo gec"), (2, "kargo gec"), (3, ""), (4, None)], "id long, t string")
     got = {r.id: r._word_tf for r in learn.with_hashed_terms(df, "t").collect()}

@@ -7,10 +7,12 @@ metrics next to them; scoring loads the newest committed model or falls back to
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from orderlens.functions.text import clean_headers
 from orderlens.operators import learn
@@ -41,8 +43,13 @@ def _train(spark: SparkSession, rows: DataFrame, model_name: str, output_root: s
     rows = rows.cache()
     balance = learn.class_balance(rows).collect()  # one row per class
     k = learn.fold_count(balance)
-    folded = learn.stratified_folds(rows, k).cache()
-    oof = learn.out_of_fold_predictions(folded, k, cfg=cfg)
+    # All fits read the same terms, made here once. The final fit runs beside those of the folds, since each is many short jobs.
+    folded = learn.with_hashed_terms(learn.stratified_folds(rows, k)).cache()
+    folded.count()
+    with ThreadPoolExecutor(1) as pool:
+        final = pool.submit(inheritable_thread_target(learn.fit_text_classifier), folded, cfg=cfg)
+        oof = learn.out_of_fold_predictions(folded, k, cfg=cfg)
+        model = final.result()
     metrics = learn.classification_metrics(oof, classes_from_predictions=True).select(
         F.lit("tfidf_logistic").alias("model"), F.lit(f"stratified_oof_{k}").alias("evaluation"), "*")
     if baseline:
@@ -50,7 +57,6 @@ def _train(spark: SparkSession, rows: DataFrame, model_name: str, output_root: s
             rows.withColumnRenamed("primary_category", "predicted"), classes_from_predictions=False
         ).select(F.lit("rule_baseline").alias("model"), F.lit("same_rows").alias("evaluation"), "*")
         metrics = base.unionByName(metrics)
-    model = learn.fit_text_classifier(rows, cfg=cfg)
     run_id = new_run_id()
     root = _models_root(output_root)
     model.write().save(sinks.run_path(root, model_name, run_id))
@@ -160,7 +166,7 @@ def oof_reason_predictions(spark: SparkSession, input_dir: str,
     """Out-of-fold predictions of the reason classifier for every training row."""
     rows = learn.reason_training_rows(tb.read_review_queue(spark, input_dir)).cache()
     k = learn.fold_count(learn.class_balance(rows).collect())
-    folded = learn.stratified_folds(rows, k)
+    folded = learn.with_hashed_terms(learn.stratified_folds(rows, k)).cache()
     return learn.out_of_fold_predictions(folded, k, cfg=cfg).select("review_id", "label", "predicted", "fold")
 
 

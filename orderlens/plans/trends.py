@@ -109,12 +109,19 @@ def unmatched_words(lines: DataFrame) -> DataFrame:
     """Per word of a line without a category: such lines, all lines with the word, and distinct orders of the former.
 
     ``lines`` has siparis_no, normalized_reason and category_count. A line counts once for each of its words.
-    Lines are first counted per word and order, so that neither a frequent word nor an order with many lines
-    gathers in one task.
     """
-    words = F.array_distinct(F.filter(F.split("normalized_reason", " "), lambda w: F.length(w) >= 2))
-    per_order = lines.select(ops.KEY, F.explode(words).alias("word"), (F.col("category_count") == 0).alias("is_open")).groupBy("word", ops.KEY).agg(
-        F.count("*").alias("lines"), F.count_if("is_open").alias("open_lines"))
-    return per_order.groupBy("word").agg(
+    return words_by_open_order(lines).groupBy("word").agg(
         F.sum("open_lines").alias("unmatched_lines"), F.sum("lines").alias("all_lines"),
-        F.count_if((F.col("open_lines") > 0) & F.col(ops.KEY).isNotNull()).alias("unmatched_orders")).where("unmatched_lines > 0")
+        F.count("open_order").alias("unmatched_orders")).where("unmatched_lines > 0")
+
+
+def words_by_open_order(lines: DataFrame) -> DataFrame:
+    """Lines and open lines (those without a category) per word and order with an open line of it.
+
+    Neither a frequent word nor an order with many lines gathers in one task. Orders matter for open lines only, so all
+    other lines with a word share one row, whose open_order is null. Memory thus follows the open lines.
+    """
+    words = F.array_distinct(F.filter(F.split("normalized_reason", " "), lambda w: F.length(w) >= 2))
+    is_open = F.col("category_count") == 0
+    return lines.select(F.when(is_open, F.col(ops.KEY)).alias("open_order"), F.explode(words).alias("word"), is_open.alias("is_open")).groupBy(
+        "word", "open_order").agg(F.count("*").alias("lines"), F.count_if("is_open").alias("open_lines"))

@@ -93,6 +93,13 @@ def test_unmatched_words(spark):
     assert got == {"too": (2, 2, 1), "late": (4, 5, 2), "again": (1, 1, 1)}
 
 
+def test_matched_lines_share_one_row_per_word(spark):
+    """However many orders they belong to, only open lines take up memory for theirs."""
+    lines = spark.createDataFrame([(str(i), "late shoe", int(i > 1)) for i in range(50)], "siparis_no string, normalized_reason string, category_count int")
+    got = {(r.word, r.open_order): (r.lines, r.open_lines) for r in trends.words_by_open_order(lines).collect()}
+    assert got == {(w, o): n for w in ("late", "shoe") for o, n in ((None, (48, 0)), ("0", (1, 1)), ("1", (1, 1)))}
+
+
 def test_period_check_uses_each_row_once(spark):
     """Invented queue copies: a row counts where its first usable label was given."""
     def row(month: int, review_id: int, text: str | None, label: str | None) -> tuple:

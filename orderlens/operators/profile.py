@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,31 +11,39 @@ from pyspark.sql import types as T
 from orderlens.functions.text import clean_cell
 
 LONGEST_PLAIN = 63
+# Values of these types are compared as they are, which is faster than as text.
+PLAIN_TYPES = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.TimestampType, T.TimestampNTZType, T.DateType)
 
 
-def cell_text(field: T.StructField) -> Column:
-    """The cell as text that is equal for equal values; null for null, NaN and blank cells.
+def cell_value(field: T.StructField) -> Column:
+    """The cell as a value that is equal for equal cells; null for null, NaN and blank cells.
 
-    Text is cleaned first. Long text is replaced by its SHA-256, which no shorter text can equal.
+    Numbers and times stay as they are, everything else is text. Text is cleaned first. Long text is replaced by
+    its SHA-256, which no shorter text can equal.
     """
     cell = F.col(f"`{field.name}`")
     if isinstance(field.dataType, T.StringType):
         text = clean_cell(cell)
         return F.when(F.length(text) > LONGEST_PLAIN, F.sha2(text, 256)).otherwise(text)
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        return F.when(~F.isnan(cell), (cell + 0.0).cast("string"))  # -0.0 counts as 0.0
-    return cell.cast("string")
+        return F.when(~F.isnan(cell), cell)  # grouping takes -0.0 for 0.0
+    return cell if isinstance(field.dataType, PLAIN_TYPES) else cell.cast("string")
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
-    """column_name, row_count, filled_count and distinct_count of every column, in one pass over the table.
+    """column_name, row_count, filled_count and distinct_count of every column; each column is read once.
 
-    Each row turns into one (column, value) pair per column. Pairs are counted within each task before the
-    shuffle, and a frequent value is one row behind it, so no column gathers in one task.
+    Each row turns into one (column, value) pair per column, for the columns of each type apart. Pairs are counted
+    within each task before the shuffle, and a frequent value is one row behind it, so no column gathers in one task.
     """
-    cells = F.array(*(F.struct(F.lit(f.name).alias("column_name"), cell_text(f).alias("value")) for f in df.schema.fields))
-    values = df.select(F.explode(cells).alias("cell")).groupBy("cell.column_name", "cell.value").agg(F.count("*").alias("n"))
-    counts = values.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled_count"), F.count("value").alias("distinct_count"))
-    columns = df.sparkSession.createDataFrame([(n,) for n in df.columns], "column_name string")
-    return columns.join(counts, "column_name", "left").fillna(0)
+    places: dict[str, list[int]] = {}
+    for i, f in enumerate(df.schema.fields):
+        places.setdefault(f.dataType.simpleString() if isinstance(f.dataType, PLAIN_TYPES) else "string", []).append(i)
+    parts = []
+    for of_type in places.values():
+        cells = df.select(F.posexplode(F.array(*(cell_value(df.schema.fields[i]) for i in of_type))).alias("at", "value"))
+        parts.append(cells.groupBy("at", "value").agg(F.count("*").alias("n")).groupBy("at").agg(
+            F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled_count"),
+            F.count("value").alias("distinct_count")).select(F.array(*map(F.lit, of_type))[F.col("at")].alias("place"), "*").drop("at"))
+    columns = df.sparkSession.createDataFrame([*enumerate(df.columns)], "place int, column_name string")
+    return columns.join(reduce(DataFrame.unionByName, parts), "place", "left").drop("place").fillna(0)

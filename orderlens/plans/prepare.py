@@ -34,18 +34,18 @@ def prepare_orders_run(spark: SparkSession, input_dir: str, output_root: str,
     lines = typed_lines(spark, input_dir)
     summary = ops.return_summary(lines)
 
-    written = []
     orders = ops.build_orders_table(rows, summary)
     sinks.write_run_table(orders, output_root, ORDERS_TABLE, run_id, partition_by=["order_year"])
-    written.append(ORDERS_TABLE)
+    written = [ORDERS_TABLE]
 
+    # Lines and orders are matched once. The report counts the stored result.
     unmatched = ops.unmatched_lines(lines, rows)
     unmatched = unmatched.select(*[c for c in UNMATCHED_COLUMNS if c in unmatched.columns])
+    unmatched = spark.read.schema(unmatched.schema).parquet(sinks.write_run_table(unmatched, output_root, UNMATCHED_TABLE, run_id))
     if not unmatched.isEmpty():
-        sinks.write_run_table(unmatched, output_root, UNMATCHED_TABLE, run_id)
         written.append(UNMATCHED_TABLE)
 
-    report = ops.quality_report(rows, lines).coalesce(1)
+    report = ops.quality_report(rows, lines, unmatched).coalesce(1)
     sinks.write_run_table(report, output_root, QUALITY_TABLE, run_id)
     written.append(QUALITY_TABLE)
     sinks.publish_run(spark, output_root, run_id, written, empty=[t for t in [UNMATCHED_TABLE] if t not in written])

@@ -113,6 +113,14 @@ def test_prepare_writes_tables_and_reruns_replace(spark, sf0001, out_dir):
     assert sinks.read_latest(spark, out_dir, prepare.ORDERS_TABLE).count() == first["final_tl_row_count"]
 
 
+def test_preparation_matches_lines_with_orders_once(spark, sf0001, out_dir, monkeypatch):
+    matched, match = [], ops.unmatched_lines
+    monkeypatch.setattr(ops, "unmatched_lines", lambda *tables: matched.append(1) or match(*tables))
+    report = {r.metric: r.value for r in prepare.prepare_orders(spark, sf0001, out_dir).collect()}
+    stored = sinks.read_latest(spark, out_dir, prepare.UNMATCHED_TABLE)
+    assert len(matched) == 1 and report["unmatched_return_order_count"] == stored.select(F.count_distinct("siparis_no")).first()[0]
+
+
 def test_position_column_follows_file_order(spark, sf0001):
     from orderlens.sources.tables import read_return_lines
     pos = [r[0] for r in read_return_lines(spark, sf0001, spread=False).select(POS).collect()]

@@ -42,13 +42,16 @@ def statistical_run(spark: SparkSession, orders: DataFrame, output_root: str,
     return run_id
 
 
-def statistical_report(spark: SparkSession, input_dir: str, output_root: str | None = None) -> DataFrame:
-    """Whole statistics run from the raw inputs; returns the published significant findings."""
+def statistical_report(spark: SparkSession, input_dir: str, output_root: str | None = None, check_keys: bool = True) -> DataFrame:
+    """Whole statistics run from the raw inputs; returns the published significant findings.
+
+    Fails if an order key repeats. Callers that have checked the keys already turn ``check_keys`` off.
+    """
     root = output_root or default_output_root(spark, input_dir)
     run_id = new_run_id()
     # The orders feed seven result tables: write their narrow analysis columns once and read
     # them back, so the export union and return-line join run a single time.
-    sinks.write_run_table(analysis_orders(spark, input_dir).select(*STATS_COLUMNS), root,
+    sinks.write_run_table(analysis_orders(spark, input_dir, check_keys).select(*STATS_COLUMNS), root,
                           "analysis_orders", run_id)
     orders = spark.read.parquet(sinks.run_path(root, "analysis_orders", run_id))
     statistical_run(spark, orders, root, run_id=run_id)

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from orderlens.operators import orders as ops
 from orderlens.plans import dashboard, orders_by_year, reports, returns_run
 from orderlens.sources import sinks
 
@@ -28,6 +29,13 @@ def test_dashboard_tables(spark, sf0001, out_dir):
     assert tuple(sinks.read_latest(spark, out_dir, returns_run.METHODS).first()) == ("rule_based", "not_trained", queue.count())
 
 
+def test_dashboard_checks_order_keys_once(spark, sf0001, out_dir, monkeypatch):
+    checked, check = [], ops.assert_unique_keys
+    monkeypatch.setattr(ops, "assert_unique_keys", lambda rows: checked.append(1) or check(rows))
+    dashboard.dashboard_refresh(spark, sf0001, out_dir)
+    assert len(checked) == 1
+
+
 def test_a_year_is_replaced_alone(spark, out_dir):
     def orders(*rows: tuple):
         return spark.createDataFrame(list(rows), "siparis_no string, tutar double, order_year int")

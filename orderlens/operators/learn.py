@@ -12,6 +12,7 @@ usual C=1 formulation.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
-    IDF, ElementwiseProduct, IndexToString, Normalizer, StringIndexer, VarianceThresholdSelector, VectorAssembler,
+    IDF, ElementwiseProduct, IndexToString, Normalizer, StringIndexerModel, VarianceThresholdSelector, VectorAssembler,
 )
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,7 @@ from pyspark.util import inheritable_thread_target
 
 from orderlens.functions.text import fold_text
 from orderlens.operators.indexing import with_dense_index
+from orderlens.session import ensure_checkpoint_dir
 from orderlens.sources.tables import POS
 
 # Old category names in hand labels, read as their current name.
@@ -226,6 +228,12 @@ def hash_buckets(terms: Column, width: int = HASHED_TERMS) -> Column:
     return F.transform(terms, lambda t: F.pmod(F.xxhash64(t), F.lit(width)).cast("int"))
 
 
+def _word_places(buckets: pa.Array, sizes: pa.Array) -> np.ndarray:
+    """Text number * HASHED_TERMS + bucket of each term; ``sizes`` are the lengths of the lists."""
+    sizes = sizes.to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.repeat(np.arange(len(sizes)), sizes) * HASHED_TERMS + buckets.flatten().to_numpy(zero_copy_only=False)
+
+
 def _count_weights(places: np.ndarray, texts: int) -> pa.Array:
     """Sparse vectors with 1 + ln(count) per text and bucket; a place is text number * HASHED_TERMS + bucket."""
     places, counts = np.unique(places, return_counts=True)
@@ -238,9 +246,7 @@ def _count_weights(places: np.ndarray, texts: int) -> pa.Array:
 @F.arrow_udf(VectorUDT())
 def _bucket_weights(buckets: pa.Array, sizes: pa.Array) -> pa.Array:
     """Vectors of each text's hash buckets; ``sizes`` are the lengths of the lists."""
-    sizes = sizes.to_numpy(zero_copy_only=False).astype(np.int64)
-    places = np.repeat(np.arange(len(sizes)), sizes) * HASHED_TERMS + buckets.flatten().to_numpy(zero_copy_only=False)
-    return _count_weights(places, len(sizes))
+    return _count_weights(_word_places(buckets, sizes), len(sizes))
 
 
 def _piece_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -267,9 +273,8 @@ def _piece_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     return (h ^ h >> np.uint64(32)).view(np.int64)
 
 
-@F.arrow_udf(VectorUDT())
-def _char_weights(texts: pa.Array) -> pa.Array:
-    """Vectors of the buckets that ``hash_buckets(char_terms(text))`` has, without making a string of each term."""
+def _char_places(texts: pa.Array) -> np.ndarray:
+    """Places of the buckets that ``hash_buckets(char_terms(text))`` has, without making a string of each term."""
     texts = texts.cast(pa.large_string())
     borders = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.zeros(borders[-1] - borders[0] + 8, np.uint8)  # some bytes more, so that four can be read anywhere
@@ -287,7 +292,19 @@ def _char_weights(texts: pa.Array) -> pa.Array:
         for length in np.unique(lengths):
             same = lengths == length
             places.append(text[first[same]] * HASHED_TERMS + _piece_hashes(words, starts[same], int(length)) % HASHED_TERMS)
-    return _count_weights(np.concatenate([np.zeros(0, np.int64), *places]), len(texts))
+    return np.concatenate([np.zeros(0, np.int64), *places])
+
+
+@F.arrow_udf(VectorUDT())
+def _char_weights(texts: pa.Array) -> pa.Array:
+    """Vectors of the buckets of each text's runs of characters."""
+    return _count_weights(_char_places(texts), len(texts))
+
+
+def _term_columns(df: DataFrame, text_col: str) -> DataFrame:
+    """df with what the terms are hashed from: ``_words`` (buckets) and ``_squeezed`` (text); null text counts as empty."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return df.select("*", hash_buckets(word_terms(text)).alias("_words"), squeezed(text).alias("_squeezed"))
 
 
 def with_hashed_terms(df: DataFrame, text_col: str = "normalized_reason") -> DataFrame:
@@ -297,15 +314,16 @@ def with_hashed_terms(df: DataFrame, text_col: str = "normalized_reason") -> Dat
     """
     if set(TERM_VECTORS) <= set(df.columns):
         return df
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    hashed = df.select("*", hash_buckets(word_terms(text)).alias("_words"), squeezed(text).alias("_squeezed"))
     # Both arguments read the same column, so Spark keeps it apart: it can't pass lambda functions to Python.
-    return hashed.select(*df.columns, _bucket_weights("_words", F.size("_words")).alias("_word_tf"), _char_weights("_squeezed").alias("_char_tf"))
+    return _term_columns(df, text_col).select(*df.columns, _bucket_weights("_words", F.size("_words")).alias("_word_tf"), _char_weights("_squeezed").alias("_char_tf"))
 
 
-def _smoothed_idf(tf: DataFrame, col: str, out: str) -> ElementwiseProduct:
-    idf = IDF(inputCol=col, outputCol="_raw_idf").fit(tf).idf.toArray()
-    return ElementwiseProduct(inputCol=col, outputCol=out, scalingVec=Vectors.dense(idf + 1.0))
+def _smoothed_idf(tf: DataFrame) -> list[ElementwiseProduct]:
+    """Steps that weigh both term vectors; one pass over ``tf`` gives the weights of both."""
+    joined = VectorAssembler(inputCols=[*TERM_VECTORS], outputCol="_tf").transform(tf)
+    idf = IDF(inputCol="_tf", outputCol="_raw_idf").fit(joined).idf.toArray() + 1.0
+    return [ElementwiseProduct(inputCol=col, outputCol=f"{col}idf", scalingVec=Vectors.dense(part))
+            for col, part in zip(TERM_VECTORS, np.split(idf, 2))]
 
 
 def fit_text_classifier(rows: DataFrame, text_col: str = "normalized_reason", label_col: str = "label",
@@ -314,25 +332,28 @@ def fit_text_classifier(rows: DataFrame, text_col: str = "normalized_reason", la
 
     The model reads the columns of :func:`with_hashed_terms`. If ``rows`` has them already, they are used.
     """
-    balance = class_balance(rows.select(F.col(label_col).alias("label")))
+    # One row per class, read once: each step below would else count the classes again.
+    balance = class_balance(rows.select(F.col(label_col).alias("label"))).collect()
+    classes = sorted((c for c in balance if c["label"] is not None), key=lambda c: c["label"])
+    n = sum(c["row_count"] for c in classes)
     shared = [c for c in TERM_VECTORS if c in rows.columns]
-    weighted = rows.select(text_col, label_col, *shared).join(
-        F.broadcast(balance.select(F.col("label").alias(label_col), "class_weight")), label_col)
+    labelled = rows.where(F.col(label_col).isNotNull()).select(text_col, label_col, *shared)
     # Spread by text; adaptive execution then sizes the partitions by their bytes. Shared vectors stay where they are.
-    data = weighted if shared else with_hashed_terms(weighted.repartition(text_col), text_col).cache()
-    n = data.count()
+    data = labelled if shared else with_hashed_terms(labelled.repartition(text_col), text_col).cache()
     stages = [
-        _smoothed_idf(data, "_word_tf", "_word_tfidf"),
-        _smoothed_idf(data, "_char_tf", "_char_tfidf"),
+        *_smoothed_idf(data),
         Normalizer(inputCol="_word_tfidf", outputCol="_word_vec", p=2.0),
         Normalizer(inputCol="_char_tfidf", outputCol="_char_vec", p=2.0),
         VectorAssembler(inputCols=["_word_vec", "_char_vec"], outputCol="_features"),
     ]
-    indexer = StringIndexer(inputCol=label_col, outputCol="_label_idx", stringOrderType="alphabetAsc").fit(data)
+    indexer = StringIndexerModel.from_labels([c["label"] for c in classes], inputCol=label_col, outputCol="_label_idx")
     features = indexer.transform(PipelineModel(stages).transform(data))
     # Buckets that are the same in every text, most of them empty, would only make each iteration longer.
     used = VarianceThresholdSelector(featuresCol="_features", outputCol="_used", varianceThreshold=0.0).fit(features)
-    features = used.transform(features).select("_used", "_label_idx", "class_weight").cache()
+    # Checkpointed, since each iteration would else send the plan of all steps above to the executors again.
+    ensure_checkpoint_dir(rows.sparkSession)
+    weight = F.get(F.lit([c["class_weight"] for c in classes]), F.col("_label_idx").cast("int"))
+    features = used.transform(features).select("_used", "_label_idx", weight.alias("class_weight")).checkpoint()
     lr = LogisticRegression(featuresCol="_used", labelCol="_label_idx", weightCol="class_weight",
                             family="multinomial", regParam=1.0 / (cfg.c * n), elasticNetParam=0.0,
                             standardization=False, maxIter=cfg.max_iter, tol=cfg.tol,
@@ -340,16 +361,46 @@ def fit_text_classifier(rows: DataFrame, text_col: str = "normalized_reason", la
     lr_model = lr.fit(features)
     if lr_model.summary.totalIterations >= cfg.max_iter:
         log.warning("The classifier did not converge in %d iterations", cfg.max_iter)
-    features.unpersist()
     if not shared:
         data.unpersist()
     decode = IndexToString(inputCol="_pred_idx", outputCol="prediction", labels=indexer.labels)
     return PipelineModel([*stages, used, lr_model, decode])
 
 
+def _class_finder(model: PipelineModel) -> Callable[..., Column]:
+    """Function of the columns of :func:`_term_columns` that gives the number of the class ``model`` predicts.
+
+    It does the steps of :func:`fit_text_classifier` on whole batches of texts, so no vectors are passed between them.
+    """
+    word_idf, char_idf, *_, used, regression, _ = model.stages
+    idf = [step.getScalingVec().toArray() for step in (word_idf, char_idf)]
+    chosen, known = np.array(used.selectedFeatures), regression.coefficientMatrix.toArray()
+    intercepts = regression.interceptVector.toArray()
+
+    @F.arrow_udf("int")
+    def best_class(buckets: pa.Array, sizes: pa.Array, texts: pa.Array) -> pa.Array:
+        coefficients = np.zeros((len(intercepts), 2 * HASHED_TERMS))
+        coefficients[:, chosen] = known
+        margins = np.repeat(intercepts[:, None], len(texts), axis=1)
+        blocks = np.split(coefficients, 2, axis=1)
+        for places, scale, block in zip((_word_places(buckets, sizes), _char_places(texts)), idf, blocks):
+            places, counts = np.unique(places, return_counts=True)
+            text, bucket = np.divmod(places, HASHED_TERMS)
+            weights = (1 + np.log(counts)) * scale[bucket]
+            weights /= np.sqrt(np.bincount(text, weights**2, len(texts)))[text]
+            for margin, of_class in zip(margins, block):
+                margin += np.bincount(text, weights * of_class[bucket], len(texts))
+        return pa.array(margins.argmax(axis=0).astype(np.int32))
+
+    return best_class
+
+
 def predict(model: PipelineModel, df: DataFrame, out_col: str, text_col: str = "normalized_reason") -> DataFrame:
     """Add ``out_col`` with the model's label; intermediate feature columns are dropped."""
-    return model.transform(with_hashed_terms(df, text_col)).select(*df.columns, F.col("prediction").alias(out_col))
+    if set(TERM_VECTORS) <= set(df.columns):
+        return model.transform(df).select(*df.columns, F.col("prediction").alias(out_col))
+    found = _class_finder(model)("_words", F.size("_words"), "_squeezed")
+    return _term_columns(df, text_col).select(*df.columns, F.get(F.lit(model.stages[-1].getLabels()), found).alias(out_col))
 
 
 def out_of_fold_predictions(folded: DataFrame, k: int, text_col: str = "normalized_reason",

@@ -44,8 +44,7 @@ def _train(spark: SparkSession, rows: DataFrame, model_name: str, output_root: s
     balance = learn.class_balance(rows).collect()  # one row per class
     k = learn.fold_count(balance)
     # All fits read the same terms, made here once. The final fit runs beside those of the folds, since each is many short jobs.
-    folded = learn.with_hashed_terms(learn.stratified_folds(rows, k)).cache()
-    folded.count()
+    folded = learn.with_hashed_terms(learn.stratified_folds(rows, k)).checkpoint()
     with ThreadPoolExecutor(1) as pool:
         final = pool.submit(inheritable_thread_target(learn.fit_text_classifier), folded, cfg=cfg)
         oof = learn.out_of_fold_predictions(folded, k, cfg=cfg)
@@ -62,7 +61,6 @@ def _train(spark: SparkSession, rows: DataFrame, model_name: str, output_root: s
     model.write().save(sinks.run_path(root, model_name, run_id))
     sinks.write_run_table(metrics.select(*METRIC_COLUMNS).coalesce(1), root, f"{model_name}_metrics", run_id)
     sinks.publish_run(spark, root, run_id, [model_name, f"{model_name}_metrics"])
-    folded.unpersist()
     rows.unpersist()
     return run_id
 

@@ -43,7 +43,8 @@ def write_run_table(df: DataFrame, root: str, table: str, run_id: str,
 
 def published_runs(spark: SparkSession, root: str) -> DataFrame:
     found = read_if_present(spark, f"{root.rstrip('/')}/{PUBLISHED}", PUBLISHED_SCHEMA)
-    return spark.createDataFrame([], PUBLISHED_SCHEMA) if found is None else found
+    # As a query without rows, it needs no job.
+    return spark.sql("SELECT '' AS run_id, '' AS `table`, true AS has_rows WHERE false") if found is None else found
 
 
 def publish_run(spark: SparkSession, root: str, run_id: str, tables: list[str], empty: list[str] | None = None) -> None:

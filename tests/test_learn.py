@@ -134,6 +134,20 @@ def test_classifier_learns_and_scores_odd_texts(spark):
     assert got == {"beden olmadi": "size", "kargo kargo": "delivery", " ": None, None: None}
 
 
+def test_scoring_agrees_with_the_pipeline_and_passes_no_vectors(spark, capsys):
+    texts = ["beden kucuk", "beden buyuk geldi", "kargo gec", "kargo gelmedi gelmedi", "renk soluk"]
+    rows = spark.createDataFrame(zip(texts, ["size", "size", "delivery", "delivery", "colour"]), "normalized_reason string, label string")
+    model = learn.fit_text_classifier(rows)
+    lines = spark.createDataFrame([(t,) for t in [*texts, "renk renk kargo", "kargo beden", "x", "", None, "şişe 😀 renk"]],
+                                  "normalized_reason string").coalesce(1)
+    found = learn.predict(model, lines, "found")
+    expected = model.transform(learn.with_hashed_terms(lines)).select("normalized_reason", "prediction")
+    assert [tuple(r) for r in found.collect()] == [tuple(r) for r in expected.collect()]
+    capsys.readouterr()
+    found.explain()
+    assert "UDF(" not in capsys.readouterr().out  # each step of the pipeline would be one, with a vector per line
+
+
 def test_metrics_by_hand(spark):
     pairs = spark.createDataFrame([*zip("aaabbc", "aabbac")], "label string, predicted string")
     got = learn.classification_metrics(pairs).first()

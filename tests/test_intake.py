@@ -42,6 +42,17 @@ def test_profile_counts(spark):
     assert {tuple(r) for r in profile_columns(df.limit(0)).collect()} == {("t", 0, 0, 0), ("x.y", 0, 0, 0)}
 
 
+def test_profile_reads_text_and_numbers_once_and_cleans_each_cell_once(spark, out_dir):
+    rows = [("a", 1.0, 1, datetime(2024, 1, 1), True), (None, None, None, None, None), ("a", 1.0, 2, datetime(2024, 1, 1), False)]
+    path = f"{out_dir}/table"
+    spark.createDataFrame(rows * 2, "t string, d double, n long, at timestamp_ntz, b boolean").write.parquet(path)
+    profile = profile_columns(spark.read.parquet(path))
+    assert {tuple(r) for r in profile.collect()} == {("t", 6, 4, 1), ("d", 6, 4, 1), ("n", 6, 4, 2), ("at", 6, 4, 1), ("b", 6, 4, 2)}
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
+    assert plan.count("trim(") == 1
+
+
 def test_orders_from_csv_equal_those_from_tables(spark, sf0001, out_dir):
     for name in intake.CSV_TABLES:
         csv_files.write_csv(spark.read.parquet(tb.table_path(sf0001, name)), f"{out_dir}/csv/{name}.csv")

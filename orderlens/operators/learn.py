@@ -159,12 +159,29 @@ def stratified_folds(rows: DataFrame, k: int, seed: int = 42) -> DataFrame:
 
 # ---------------------------------------------------------------- long-form TF-IDF
 
+def counted_terms(terms: Column) -> Column:
+    """(term, _tf) of each distinct term of an array, and how often it occurs there.
+
+    Equal terms stand together in the sorted array, so a term's count is the distance to where the next one starts.
+    """
+    def between(starts: Column, ordered: Column) -> Column:
+        return F.transform(starts, lambda start, i: F.struct(
+            F.get(ordered, start).alias("term"), (F.coalesce(F.get(starts, i + 1), F.size(ordered)) - start).alias("_tf")))
+
+    def counts(ordered: Column) -> Column:
+        starts = F.array_compact(F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i - 1)), i)))
+        return F.transform(F.array(starts), lambda x: between(x, ordered))[0]
+
+    # As in word_terms, transform over a one-element array names what is read more than once.
+    return F.transform(F.array(F.sort_array(terms)), counts)[0]
+
+
 def _tfidf_long(docs: DataFrame, terms: Column, id_col: str) -> DataFrame:
     """(id, term, weight): (1 + ln tf) * (ln((1+N)/(1+df)) + 1), L2-normalised per document."""
-    # Only the texts are moved to bring a document together; its many terms are then counted where they are.
-    exploded = docs.repartition("_doc").select(id_col, "_doc", F.explode(terms).alias("term"))
-    tf = exploded.groupBy("_doc", id_col, "term").agg(F.count(F.lit(1)).alias("_tf"))
-    df_counts = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+    # A document is one row, so its terms are counted there. Grouping by document would hold the terms of all
+    # documents of a task at once, which are many times longer than the texts that partitions are sized by.
+    tf = docs.select(id_col, "_doc", F.inline(counted_terms(terms)))
+    df_counts = docs.select(F.explode(F.array_distinct(terms)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     n_docs = docs.select(F.count(F.lit(1))).scalar()
     weighted = tf.join(df_counts, "term").withColumn(
         "_w", (F.lit(1.0) + F.log(F.col("_tf"))) * (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("_df"))) + 1.0))

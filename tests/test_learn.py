@@ -75,6 +75,21 @@ def test_tfidf_counts_terms_without_moving_them(spark):
     plan = learn.char_tfidf(queue)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(_doc#" in plan
     assert not re.search(r"Exchange hashpartitioning\(_doc#[^)]*term#", plan)
+    assert "Aggregate(keys=[_doc#" not in plan  # it would hold the terms of many documents at once
+
+
+def test_terms_are_counted_within_each_array(spark):
+    arrays = [["b", "a", "b"], ["a"], [], ["ş", "s", "ş", "S", "ş"], ["", "x", ""], ["x"] * 20_000 + ["y"], None]
+    df = spark.createDataFrame(list(enumerate(arrays)), "id int, terms array<string>")
+    found = df.select("id", F.inline(learn.counted_terms(F.col("terms")))).collect()
+    assert sorted(map(tuple, found)) == sorted((i, t, n) for i, terms in enumerate(arrays) for t, n in Counter(terms).items())
+
+
+def test_repeated_rows_are_documents_of_their_own(spark):
+    rows = [(1, "kargo kargo"), (1, "kargo kargo"), (None, "gec"), (2, None), (3, " ")]
+    got = learn.word_tfidf(spark.createDataFrame(rows, "review_id long, normalized_reason string")).collect()
+    assert Counter((r.review_id, r.term) for r in got) == {(1, "kargo"): 2, (1, "kargo kargo"): 2, (None, "gec"): 1}
+    assert all(r.weight == 1 for r in got if r.review_id is None)
 
 
 def test_char_grams_span_words(spark):
